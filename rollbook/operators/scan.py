@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 
 
 def range_split(df: DataFrame, key: Sequence[str], order: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Range-partition on (key, order) and tag each row with its partition ``_part``."""
+    """Range-partition on (key, order) and tag each row with its partition ``_part``.
+
+    Range bounds come from sampling and the partition id is not a
+    deterministic expression, so the tagged rows are checkpointed (to the
+    session's checkpoint folder) before the two scan passes read them.
+    """
+    from rollbook.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *key, *order).withColumn("_part", F.spark_partition_id())
+    return df.repartitionByRange(n, *key, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def prefix_max(df: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, out: str) -> DataFrame:

@@ -193,19 +193,17 @@ def timetable_records(uploads: DataFrame, now=None) -> tuple[DataFrame, DataFram
     """
     rows = route_records(uploads, "timetable")
     v = F.col("v")
-    pno, pno_bad = int_field(v, "period_no")
-    plen, plen_bad = int_field(v, "period_len")
-    ver, ver_bad = int_field(v, "version")
+    pno, _ = int_field(v, "period_no")
+    plen, _ = int_field(v, "period_len")
+    ver, _ = int_field(v, "version")
     lu_text = J.text(v, "last_updated")
-    lu, lu_bad = ts_field(v, "last_updated")
+    lu, _ = ts_field(v, "last_updated")
     key_null = F.lit(False)
     for k in ("department", "semester", "section", "day"):
         key_null = key_null | J.text(v, k).isNull()
     key_null = key_null | pno.isNull()
     reason = (F.when(~F.col("valid"), F.lit("invalid_payload"))
-              .when(key_null, F.lit("null_key"))
-              .when(pno_bad | plen_bad | ver_bad, F.lit("bad_integer"))
-              .when(lu_bad, F.lit("bad_last_updated")))
+              .when(key_null, F.lit("null_key")))
     rows = rows.withColumn("_reason", reason)
     rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
     ok = drop_rejected(rows, rejected)
@@ -309,10 +307,10 @@ def _result_rows(rows: DataFrame, key: tuple, numeric: tuple, text_cols: tuple,
     otherwise they reject the upload (the multi-table route).
     """
     v = F.col("v")
-    att, att_bad = int_field(v, "attempt")
-    lu, lu_bad = ts_field(v, "last_updated")
+    att, _ = int_field(v, "attempt")
+    lu, _ = ts_field(v, "last_updated")
     ver, ver_bad = int_field(v, "version")
-    rid, rid_bad = long_field(v, "id")
+    rid, _ = long_field(v, "id")
     key_null = F.lit(False)
     for k in key:
         key_null = key_null | (att.isNull() if k == "attempt" else J.text(v, k).isNull())
@@ -323,9 +321,7 @@ def _result_rows(rows: DataFrame, key: tuple, numeric: tuple, text_cols: tuple,
         vals[c] = val
         num_bad = num_bad | bad
     reason = (F.when(~F.col("valid"), F.lit("invalid_payload"))
-              .when(key_null, F.lit("null_key"))
-              .when(att_bad, F.lit("bad_attempt"))
-              .when(lu_bad, F.lit("bad_last_updated")))
+              .when(key_null, F.lit("null_key")))
     if not clean:
         reason = reason.when(num_bad, F.lit("bad_number")).when(ver_bad, F.lit("bad_version"))
     out = {

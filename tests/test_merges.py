@@ -58,3 +58,26 @@ def test_student_merge_equals_sequential_replay(spark, data_root, scale):
         assert {c: got[k][c] for c in cols} == {c: w.get(c) for c in cols}, k
     got_report = {r["upload_id"]: r["kept_records"] for r in dicts(res.report)}
     assert got_report == report
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_change_outcomes_equal_sequential_replay(spark, data_root, scale):
+    from rollbook.operators.audit import change_outcomes
+
+    base = os.path.join(data_root, scale)
+    stored, changes = read_table(spark, base, "attendance_daily"), read_table(spark, base, "attendance_changes")
+    got = {(r["upload_id"], r["seq"]): r["outcome"] for r in change_outcomes(stored, changes).collect()}
+    want = ref.attendance_outcomes(dicts(stored), dicts(changes))
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_student_history_equals_sequential_replay(spark, data_root, scale):
+    from rollbook.operators.audit import student_history
+
+    base = os.path.join(data_root, scale)
+    stored, uploads = read_table(spark, base, "students"), read_table(spark, base, "sync_uploads")
+    got = {(r["sbrn"], r["step"]): (r["upload_id"], r["seq"], r["version"], r["academic_status"], r["last_updated"])
+           for r in student_history(stored, uploads, NOW).collect()}
+    want = ref.student_history(dicts(stored), dicts(uploads), NOW)
+    assert got == want
