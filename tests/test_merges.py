@@ -81,3 +81,36 @@ def test_student_history_equals_sequential_replay(spark, data_root, scale):
            for r in student_history(stored, uploads, NOW).collect()}
     want = ref.student_history(dicts(stored), dicts(uploads), NOW)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_timetable_merge_equals_sequential_replay(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    stored, subjects = read_table(spark, base, "timetable_slots"), read_table(spark, base, "subjects")
+    uploads = read_table(spark, base, "sync_uploads")
+    res = S.sync_timetable(stored, subjects, uploads, NOW)
+    got = {tuple(r[k] for k in ref.SLOT_KEY): r for r in dicts(res.table)}
+    want, derived = ref.replay_timetable(dicts(stored), dicts(subjects), dicts(uploads), NOW)
+    assert set(got) == set(want)
+    ids = [r["id"] for r in got.values()]
+    assert len(ids) == len(set(ids)) and None not in ids
+    for k, w in want.items():
+        assert {c: got[k][c] for c in ref.SLOT_VALUES + ("sync_pending",)} == \
+               {c: w[c] for c in ref.SLOT_VALUES + ("sync_pending",)}, k
+        if w["id"] is not None:
+            assert got[k]["id"] == w["id"]
+    got_derived = {(r["subject_id"], r["semester"], r["department"]): r["type"] for r in dicts(res.side["derived_subjects"])}
+    assert got_derived == derived
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_subject_results_merge_equals_sequential_replay(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    stored, uploads = read_table(spark, base, "result_subjects"), read_table(spark, base, "sync_uploads")
+    key = ("sbrn", "semester", "subject_id", "attempt")
+    got = {tuple(r[k] for k in key): r for r in dicts(S.sync_result_subjects(stored, uploads).table)}
+    want = ref.replay_subject_results(dicts(stored), dicts(uploads))
+    assert set(got) == set(want)
+    cols = ("id", "marks_obtained", "max_marks", "grade", "status", "last_updated", "version")
+    for k, w in want.items():
+        assert {c: norm(got[k][c]) for c in cols} == {c: norm(w[c]) for c in cols}, k
