@@ -114,3 +114,23 @@ def test_subject_results_merge_equals_sequential_replay(spark, data_root, scale)
     cols = ("id", "marks_obtained", "max_marks", "grade", "status", "last_updated", "version")
     for k, w in want.items():
         assert {c: norm(got[k][c]) for c in cols} == {c: norm(w[c]) for c in cols}, k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_mark_attendance_equals_sequential_replay(spark, data_root, scale):
+    from rollbook.plans.attendance import mark_attendance_result
+
+    base = os.path.join(data_root, scale)
+    res = mark_attendance_result(spark, base)
+    got = {r["sheet_id"]: (r["status"], r["entries"]) for r in dicts(res.table)}
+    t = {n: dicts(read_table(spark, base, n)) for n in ("attendance_sheets", "timetable_slots", "semester_dates",
+                                                        "holidays", "attendance_daily")}
+    want, table = ref.replay_mark_attendance(t["attendance_sheets"], t["timetable_slots"], t["semester_dates"],
+                                             t["holidays"], t["attendance_daily"])
+    assert got == want
+    assert len({s for s, _ in want.values()}) == 4
+    new = {tuple(r[k] for k in S.ATT_KEY): r for r in dicts(res.side["attendance_daily"])}
+    assert set(new) == set(table)
+    for k, w in table.items():
+        assert (new[k]["subject"], new[k]["attended"], new[k]["last_updated"]) == \
+               (w["subject"], w["attended"], w["last_updated"]), k
