@@ -134,3 +134,18 @@ def test_mark_attendance_equals_sequential_replay(spark, data_root, scale):
     for k, w in table.items():
         assert (new[k]["subject"], new[k]["attended"], new[k]["last_updated"]) == \
                (w["subject"], w["attended"], w["last_updated"]), k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_generic_student_upload_equals_sequential_replay(spark, data_root, scale):
+    from rollbook.operators.generic import universal_students
+    from rollbook.sources.tables import SPECS
+
+    base = os.path.join(data_root, scale)
+    stored, uploads = read_table(spark, base, "students"), read_table(spark, base, "sync_uploads")
+    table, _ = universal_students(stored, uploads, NOW)
+    got = {r["sbrn"]: r for r in dicts(table)}
+    want = ref.replay_universal_students(dicts(stored), dicts(uploads), NOW, SPECS["students"].names)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert {c: got[k][c] for c in SPECS["students"].names} == {c: w.get(c) for c in SPECS["students"].names}, k
