@@ -84,21 +84,33 @@ def legacy_subjects(subjects: DataFrame, uploads: DataFrame) -> tuple[DataFrame,
     same exact subject_id; unmapped subjects yield none.  A candidate is
     inserted when (subject_id, semester, department) matches no stored
     subject and no earlier candidate.  Returns (inserted, candidates_attempted).
+
+    Candidates are ordered by subject record, then map record, so the first
+    candidate of a (subject_id, semester, department) pairs the first subject
+    record of (subject_id, department) with any map record of (subject_id,
+    semester).  Both sides are therefore reduced to one row per such pair
+    before the join, and the attempted count is a product of per-id counts,
+    so no record-by-record pairs are materialised.
     """
     v = F.col("v")
     subj = (route_records(uploads, "legacy", ("legacy_subjects",)).where("valid")
-            .select(F.col("upload_id").alias("su"), F.col("seq").alias("ss"),
-                    *[J.text(v, c).alias(c) for c in ("subject_id", "subject_name", "department", "type")]).distinct())
+            .select("upload_id", "seq",
+                    *[J.text(v, c).alias(c) for c in ("subject_id", "subject_name", "department", "type")]))
     smap = (route_records(uploads, "legacy", ("legacy_subject_semesters",)).where("valid")
-            .select(F.col("upload_id").alias("mu"), F.col("seq").alias("ms"),
-                    J.text(v, "subject_id").alias("subject_id"), J.text(v, "semester").alias("semester")).distinct())
-    cand = subj.join(smap, "subject_id")
-    order = F.struct("su", "ss", "mu", "ms")
-    cand = cand.withColumns({"_tier": F.lit(1), "_upload": F.lit(0).cast("long"), "_seq": F.lit(0).cast("long"),
-                             "_ord": order})
+            .select("upload_id", "seq", J.text(v, "subject_id").alias("subject_id"),
+                    J.text(v, "semester").alias("semester")))
+    first_subject = (subj.groupBy("subject_id", "department")
+                     .agg(F.min(F.struct("upload_id", "seq", "subject_name", "type")).alias("f"))
+                     .select("subject_id", "department", F.col("f.subject_name").alias("subject_name"),
+                             F.col("f.type").alias("type")))
+    semesters = smap.select("subject_id", "semester").distinct()
     key = ["subject_id", "semester", "department"]
-    first = (cand.groupBy(*key).agg(F.min(F.struct("_ord", "subject_name", "type")).alias("f"))
-             .select(*key, F.col("f.subject_name").alias("subject_name"), F.col("f.type").alias("type")))
+    first = first_subject.join(semesters, "subject_id")
     new = first.join(subjects.select(*key), key, "left_anti")
-    attempted = cand.agg(F.count(F.lit(1)).alias("candidates_attempted"))
+    n_subj = subj.select("upload_id", "seq", "subject_id").distinct().groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("_ns"))
+    n_map = smap.select("upload_id", "seq", "subject_id").distinct().groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("_nm"))
+    attempted = n_subj.join(n_map, "subject_id").agg(
+        F.coalesce(F.sum(F.col("_ns") * F.col("_nm")), F.lit(0)).cast("long").alias("candidates_attempted"))
     return new.select("subject_id", "subject_name", "department", "semester", "type"), attempted

@@ -202,3 +202,20 @@ def test_schema_type_names(spark):
                    (1, "rooms", "remark", "string", "added"), (1, "rooms", "x", "string", "added"),
                    (2, "lab_batches", "code", "string", "created"), (2, "lab_batches", "credits", "int", "added")]
     assert [r["upload_id"] for r in rejected.collect()] == [4]
+
+
+def test_legacy_subjects_expand_per_mapped_semester(spark):
+    from rollbook.operators.admin import legacy_subjects
+
+    up = uploads(spark, [
+        ("legacy", "legacy_subjects", [{"subject_id": "X", "subject_name": "first", "department": "D", "type": "T"},
+                                       {"subject_id": "X", "subject_name": "second", "department": "D", "type": "T"},
+                                       {"subject_id": "Y", "subject_name": "y", "department": "D", "type": "T"}]),
+        ("legacy", "legacy_subject_semesters", [{"subject_id": "X", "semester": "S1"},
+                                                {"subject_id": "X", "semester": "S2"},
+                                                {"subject_id": "X", "semester": "S1"}]),
+    ])
+    stored = table(spark, "subjects", [{"subject_id": "X", "semester": "S2", "department": "D", "subject_name": "old"}])
+    new, attempted = legacy_subjects(stored, up)
+    assert sorted(map(tuple, new.collect())) == [("X", "first", "D", "S1", "T")]
+    assert attempted.first()[0] == 6
