@@ -116,7 +116,7 @@ def student_departments(students: DataFrame) -> DataFrame:
 def off_day_rows(att: DataFrame, students: DataFrame, semester_dates: DataFrame, holidays: DataFrame) -> DataFrame:
     """Stored attendance dated on an off day for the student's class year, with the reason.
 
-    Rows without a student are judged by the weekday and holiday rules alone.
+    Rows without a student are decided by the weekday and holiday rules alone.
     """
     r = att.join(student_departments(students), "sbrn", "left")
     dep = F.when(F.col("_has_student"), F.col("_dept"))

@@ -43,7 +43,7 @@ def with_calendar(df: DataFrame, date_col: str, dep: Column | None, sem: Column
                   semester_dates: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``off_reason`` (NULL on working days) and ``working`` for each row.
 
-    ``dep``/``sem`` give the class year of the row; pass None to judge by the
+    ``dep``/``sem`` give the class year of the row; pass None to decide by the
     weekday and holiday rules alone.  Reasons in order of precedence:
     sunday, second_saturday, holiday, outside_term.
     """

@@ -48,7 +48,7 @@ def session_year_from_sbrn(sbrn: Column, current: Column) -> Column:
     A roll number not starting with two digits gives NULL; a one-character
     roll number keeps the current value.
     """
-    return (F.when(F.length(sbrn) < 2, current)
+    return (F.when(F.length(sbrn) == 1, current)
             .when(F.substring(sbrn, 1, 2).rlike(r"^[0-9]{2}$"),
                   (F.lit(2000) + F.substring(sbrn, 1, 2).cast("int")).cast("string")))
 

@@ -1,4 +1,4 @@
-"""Plain sequential replays of uploads, one record at a time, used as test references.
+"""Plain sequential replays of uploads, one record at a time, used as test oracles.
 
 They follow the documented rules literally with Python dicts, a formulation
 independent of the closed-form aggregates the library uses.

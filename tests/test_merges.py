@@ -5,7 +5,7 @@ import pytest
 
 from rollbook.operators import sync as S
 from rollbook.sources.tables import read_table
-from tests import fold_reference as ref
+from tests import sequential_replay as ref
 
 SCALES = ["sf0.001", "odd"]
 NOW = dt.datetime(2024, 12, 1)
