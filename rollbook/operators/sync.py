@@ -115,8 +115,13 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult
     spec = SPECS["students"]
     stored = conform(stored, spec, keep_extra=False)
     recs, rejected = student_records(uploads, now)
+    # The stale filter compares with the version before the upload, which is
+    # never above the version a record meets at its turn, so a record it
+    # drops would lose the guard anyway; only negative versions (always
+    # below the filter's floor of 0) need dropping before the merge.  The
+    # filter itself runs only for the per-upload report.
+    kept = recs.where(F.col("version") >= 0)
     marked = stale_filter(stored, recs)
-    kept = marked.where("kept").drop("kept")
     report = (marked.groupBy("upload_id")
               .agg(F.count_distinct(F.when(F.col("kept"), F.col("seq"))).alias("kept_records"),
                    F.count_distinct("seq").alias("records")))
