@@ -492,3 +492,97 @@ def replay_universal_students(stored, uploads, now, columns):
             else:
                 cur.update(rec)
     return table
+
+
+def _raw_number(v):
+    """(ok, value) of a value kept as sent: a JSON number, or numeric text with white space."""
+    if v is None:
+        return True, None
+    if isinstance(v, bool):
+        return False, None
+    if isinstance(v, (int, float)):
+        return True, float(v)
+    val = _decimal(v)
+    return (val is not None), val
+
+
+def replay_semester_results(stored, uploads):
+    key = ("sbrn", "semester", "attempt")
+    table = {tuple(r[k] for k in key): dict(r) for r in stored}
+    for u, rows in upload_groups([r for r in uploads if r["route"] == "results_semester"]).items():
+        payloads = [loads(r["payload"]) for r in rows]
+        if any(p is None for p in payloads):
+            continue
+        recs = []
+        for p in payloads:
+            rec = {k: as_text(p.get(k)) for k in ("sbrn", "semester", "result_status")}
+            rec["attempt"] = _int_or_none(p.get("attempt"))
+            for c in ("total_marks", "percentage", "sgpa"):
+                rec[c] = _decimal(p.get(c))
+            rec["last_updated"] = parse_ts(as_text(p.get("last_updated")))
+            rec["created_at"] = parse_ts(as_text(p.get("created_at")))
+            ok, rid = _strict_int(p.get("id"))
+            rec["id"] = rid if ok else None
+            recs.append(rec)
+        if any(r[k] is None for r in recs for k in key):
+            continue
+        for rec in recs:
+            k = tuple(rec[c] for c in key)
+            cur = table.get(k)
+            if cur is None:
+                table[k] = dict(rec, version=None)
+            else:
+                for c in ("total_marks", "percentage", "result_status", "sgpa", "last_updated"):
+                    cur[c] = rec[c]
+    return table
+
+
+def replay_multi(stored_sem, stored_sub, uploads):
+    sem_key, sub_key = ("sbrn", "semester", "attempt"), ("sbrn", "semester", "subject_id", "attempt")
+    sem = {tuple(r[k] for k in sem_key): dict(r) for r in stored_sem}
+    sub = {tuple(r[k] for k in sub_key): dict(r) for r in stored_sub}
+    status = {}
+    for u, rows in upload_groups([r for r in uploads if r["route"] == "multi"]).items():
+        ok, sem_recs, sub_recs = True, [], []
+        for r in rows:
+            p = loads(r["payload"])
+            if p is None:
+                ok = False
+                break
+            if r["table_name"] not in ("results_semester", "result_subjects"):
+                continue
+            is_sem = r["table_name"] == "results_semester"
+            nums = ("total_marks", "percentage", "sgpa") if is_sem else ("marks_obtained", "max_marks")
+            texts = ("result_status",) if is_sem else ("grade", "status")
+            rec = {k: as_text(p.get(k)) for k in ("sbrn", "semester", "subject_id") + texts}
+            rec["attempt"] = _int_or_none(p.get("attempt"))
+            for c in nums:
+                good, rec[c] = _raw_number(p.get(c))
+                ok = ok and good
+            good, ver = _strict_int(p["version"]) if "version" in p else (True, 1)
+            ok = ok and good
+            rec["version"] = ver
+            rec["last_updated"] = parse_ts(as_text(p.get("last_updated")))
+            rec["created_at"] = parse_ts(as_text(p.get("created_at")))
+            okid, rid = _strict_int(p.get("id"))
+            rec["id"] = rid if okid else None
+            key = sem_key if is_sem else sub_key
+            if any(rec[k] is None for k in key):
+                ok = False
+            (sem_recs if is_sem else sub_recs).append(rec)
+        if not ok:
+            status[u] = ("rejected", 0, 0)
+            continue
+        for recs, table, key, cols in ((sem_recs, sem, sem_key, ("total_marks", "percentage", "result_status", "sgpa",
+                                                                "last_updated", "version")),
+                                       (sub_recs, sub, sub_key, ("marks_obtained", "max_marks", "grade", "status",
+                                                                "last_updated", "version"))):
+            for rec in recs:
+                k = tuple(rec[c] for c in key)
+                if k not in table:
+                    table[k] = dict(rec)
+                else:
+                    for c in cols:
+                        table[k][c] = rec[c]
+        status[u] = ("applied", len(sem_recs), len(sub_recs))
+    return status, sem, sub

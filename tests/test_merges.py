@@ -149,3 +149,36 @@ def test_generic_student_upload_equals_sequential_replay(spark, data_root, scale
     assert set(got) == set(want)
     for k, w in want.items():
         assert {c: got[k][c] for c in SPECS["students"].names} == {c: w.get(c) for c in SPECS["students"].names}, k
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_semester_results_merge_equals_sequential_replay(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    stored, uploads = read_table(spark, base, "results_semester"), read_table(spark, base, "sync_uploads")
+    key = ("sbrn", "semester", "attempt")
+    got = {tuple(r[k] for k in key): r for r in dicts(S.sync_results_semester(stored, uploads).table)}
+    want = ref.replay_semester_results(dicts(stored), dicts(uploads))
+    assert set(got) == set(want)
+    cols = ("id", "total_marks", "percentage", "result_status", "sgpa", "created_at", "last_updated", "version")
+    for k, w in want.items():
+        assert {c: norm(got[k][c]) for c in cols} == {c: norm(w[c]) for c in cols}, k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_multi_table_upload_equals_sequential_replay(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    sem, sub = read_table(spark, base, "results_semester"), read_table(spark, base, "result_subjects")
+    uploads = read_table(spark, base, "sync_uploads")
+    res = S.sync_multi_table(sem, sub, uploads)
+    got = {r["upload_id"]: (r["status"], r["semester_rows"], r["subject_rows"]) for r in dicts(res.table)}
+    status, want_sem, want_sub = ref.replay_multi(dicts(sem), dicts(sub), dicts(uploads))
+    assert got == status
+    for table, want, key, cols in (
+            (res.side["results_semester"], want_sem, ("sbrn", "semester", "attempt"),
+             ("id", "total_marks", "percentage", "result_status", "sgpa", "created_at", "last_updated", "version")),
+            (res.side["result_subjects"], want_sub, ("sbrn", "semester", "subject_id", "attempt"),
+             ("id", "marks_obtained", "max_marks", "grade", "status", "last_updated", "version"))):
+        g = {tuple(r[k] for k in key): r for r in dicts(table)}
+        assert set(g) == set(want)
+        for k, w in want.items():
+            assert {c: norm(g[k][c]) for c in cols} == {c: norm(w.get(c)) for c in cols}, k
