@@ -81,3 +81,44 @@ def backfill_columns(df: DataFrame, spec: TableSpec, now=None, skip: tuple = ("s
     add = {c: default_value(spec, c, n) for c in spec.names if c not in df.columns and c not in skip}
     out = df.withColumns(add)
     return out.select(*[c for c in spec.names if c in out.columns], *[c for c in df.columns if c not in spec.names])
+
+
+def conform_rows(df: DataFrame, spec: TableSpec, now=None) -> tuple[DataFrame, DataFrame]:
+    """Cast rows to a table's declared types and defaults, and split off constraint violations.
+
+    Returns (valid, violations).  Values are cast with ``try_cast`` (an
+    unparsable value becomes NULL rather than failing the job), omitted
+    columns take their defaults, and a row is a violation when a key or
+    required column is NULL, with ``rule`` naming the first broken rule.
+    For ``departments`` a name already used by an earlier row (by id) is a
+    violation too, which keeps names unique.
+    """
+    n = now_col(now)
+    cols = []
+    for c, t in spec.columns:
+        if c in df.columns:
+            v = F.col(c).try_cast(t)
+            if spec.defaults.get(c) is not None:
+                v = F.coalesce(v, default_value(spec, c, n))
+            cols.append(v.alias(c))
+        else:
+            cols.append(default_value(spec, c, n).alias(c))
+    rows = df.select(*cols)
+    rule = None
+    for c in list(spec.key) + [r for r in spec.required if r not in spec.key]:
+        if c == spec.generated:
+            continue
+        cond = F.col(c).isNull()
+        label = F.lit(f"null_{c}")
+        rule = F.when(cond, label) if rule is None else rule.when(cond, label)
+    if spec.name == "departments":
+        # The first id per name comes from a partial aggregate, so a name
+        # repeated by many rows does not gather on one task.
+        first = rows.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("id").alias("_first_id"))
+        rows = rows.join(first, "name", "left").select(*spec.names, "_first_id")
+        cond = F.col("_first_id").isNotNull() & (F.col("id") != F.col("_first_id"))
+        rule = F.when(cond, F.lit("duplicate_name")) if rule is None else rule.when(cond, F.lit("duplicate_name"))
+    if rule is None:
+        return rows, rows.limit(0).withColumn("rule", F.lit(None).cast("string"))
+    tagged = rows.withColumn("rule", rule).select(*spec.names, "rule")
+    return tagged.where(F.col("rule").isNull()).drop("rule"), tagged.where(F.col("rule").isNotNull())

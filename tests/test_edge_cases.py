@@ -219,3 +219,15 @@ def test_legacy_subjects_expand_per_mapped_semester(spark):
     new, attempted = legacy_subjects(stored, up)
     assert sorted(map(tuple, new.collect())) == [("X", "first", "D", "S1", "T")]
     assert attempted.first()[0] == 6
+
+
+def test_conform_rows_casts_defaults_and_violations(spark):
+    from rollbook.operators.schema import conform_rows
+    from rollbook.sources.tables import SPECS
+
+    raw = spark.createDataFrame([("1", "CSE"), ("2", "CSE"), ("3", None), ("x", "ECE")], "id string, name string")
+    ok, bad = conform_rows(raw, SPECS["departments"], dt.datetime(2024, 12, 1))
+    assert sorted(map(tuple, ok.select("id", "name").collect()), key=repr) == [(1, "CSE"), (3, None), (None, "ECE")]
+    assert [(r["id"], r["rule"]) for r in bad.collect()] == [(2, "duplicate_name")]
+    assert ok.schema["last_updated"].dataType.typeName() == "timestamp_ntz"
+    assert ok.collect()[0]["last_updated"] == dt.datetime(2024, 12, 1)
