@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import sync as S
@@ -110,10 +110,15 @@ def upload_anomalies(changes: DataFrame, outcomes: DataFrame, uploads: DataFrame
          .select(F.lit("sync_uploads").alias("source"), "client_id", "upload_id", F.col("rows").cast("long"),
                  "repeat_share", F.lit(0.0).alias("stale_share")))
     allu = a.unionByName(b)
-    w = Window.partitionBy("source", "client_id")
+    measures = ("rows", "repeat_share", "stale_share")
+    # Per-client baselines are partial aggregates joined back, so a client
+    # with a large share of the uploads does not gather on one task.
+    stats = allu.groupBy("source", "client_id").agg(
+        *[F.avg(m).alias(f"_mu_{m}") for m in measures], *[F.stddev_pop(m).alias(f"_sd_{m}") for m in measures])
+    j = allu.join(stats, ["source", "client_id"])
     z = None
-    for m in ("rows", "repeat_share", "stale_share"):
-        mu, sd = F.avg(m).over(w), F.stddev_pop(m).over(w)
+    for m in measures:
+        mu, sd = F.col(f"_mu_{m}"), F.col(f"_sd_{m}")
         zm = F.when(sd > 0, F.abs(F.col(m) - mu) / sd).otherwise(F.lit(0.0))
         z = zm if z is None else F.greatest(z, zm)
-    return allu.withColumn("score", z)
+    return j.select(*allu.columns, z.alias("score"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import jsonvals as J
@@ -91,11 +91,14 @@ def stale_filter(stored: DataFrame, records: DataFrame) -> DataFrame:
     reached by then: the snapshot's, raised by every earlier upload (the
     guard only ever raises it).  A NULL stored version is never replaced and
     counts as 0, as does a missing row.  Computed on one row per (key,
-    upload), so a key re-sent by many records stays small.
+    upload) with an ordered prefix scan (``rollbook.operators.scan``), so a
+    key re-sent in many uploads is spread over several tasks.
     """
+    from rollbook.operators.scan import prefix_max, range_split
+
     per_upload = records.groupBy("sbrn", "upload_id").agg(F.max("version").alias("_uv"))
-    w = Window.partitionBy("sbrn").orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_upload.withColumn("_prior", F.max("_uv").over(w)).drop("_uv")
+    prior = prefix_max(range_split(per_upload, ["sbrn"], ["upload_id"]), ["sbrn"], ["upload_id"], F.col("_uv"),
+                       "_prior").select("sbrn", "upload_id", "_prior")
     st = stored.select("sbrn", F.col("version").alias("_sv"), F.lit(True).alias("_stored"))
     r = records.join(prior, ["sbrn", "upload_id"], "left").join(st, "sbrn", "left")
     pre = (F.when(F.col("_stored") & F.col("_sv").isNull(), F.lit(0))
