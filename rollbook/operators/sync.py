@@ -278,17 +278,33 @@ def attendance_rejections(changes: DataFrame) -> DataFrame:
     return rejected_uploads(changes, bad, reason)
 
 
-def merge_attendance(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_attendance(stored: DataFrame, changes: DataFrame, touched_months_only: bool = True) -> DataFrame:
     """Last-write-wins merge of ordered attendance rows into the daily table.
 
     A stored row takes attended and last_updated only from a strictly newer
     last_updated (equal times keep it; NULL on either side changes nothing);
     subject is insert-only.  ``changes`` carries the order columns.
+
+    class_date is part of the key, so months partition the key space: only
+    stored rows of months the changes touch go through the keyed aggregate,
+    and the other months pass through without a shuffle.  Written
+    partitioned by month, only touched months need rewriting.  The month
+    list is bounded by the calendar and is broadcast.
     """
     spec = SPECS["attendance_daily"]
-    return fold_merge(conform(stored, spec, keep_extra=False), changes, list(ATT_KEY),
-                      ["subject", "attended", "last_updated"], rule=GT, guard=[F.col("last_updated")],
-                      insert_only=["subject"]).select(*spec.names)
+    stored = conform(stored, spec, keep_extra=False)
+    cols = ["subject", "attended", "last_updated"]
+    if not touched_months_only:
+        return fold_merge(stored, changes, list(ATT_KEY), cols, rule=GT, guard=[F.col("last_updated")],
+                          insert_only=["subject"]).select(*spec.names)
+    month = F.trunc(F.col("class_date"), "month")
+    months = F.broadcast(changes.select(month.alias("_month")).distinct())
+    st = stored.withColumn("_month", month)
+    touched = st.join(months, "_month", "left_semi").drop("_month")
+    untouched = st.join(months, "_month", "left_anti").drop("_month")
+    merged = fold_merge(touched, changes, list(ATT_KEY), cols, rule=GT, guard=[F.col("last_updated")],
+                        insert_only=["subject"]).select(*spec.names)
+    return merged.unionByName(untouched.select(*spec.names))
 
 
 def sync_attendance(stored: DataFrame, changes: DataFrame) -> SyncResult:
