@@ -586,3 +586,34 @@ def replay_multi(stored_sem, stored_sub, uploads):
                         table[k][c] = rec[c]
         status[u] = ("applied", len(sem_recs), len(sub_recs))
     return status, sem, sub
+
+
+def replay_schema(known, uploads):
+    """Rows (upload_id, table, column, type, action) in the order a record-by-record replay applies them."""
+    types = {"TEXT": "string", "INTEGER": "int", "REAL": "double", "BLOB": "binary"}
+
+    def kind(v):
+        return types.get(v.upper(), "string") if isinstance(v, str) else "string"
+
+    known = {t: set(c) for t, c in known.items()}
+    out = []
+    for u, rows in upload_groups([r for r in uploads if r["route"] == "schema"]).items():
+        payloads = [loads(r["payload"]) for r in rows]
+        if any(p is None for p in payloads):
+            continue
+        for r, p in zip(rows, payloads):
+            t = r["table_name"]
+            cols = [(k, v) for k, v in p.items() if k.strip() != ""]
+            if t not in known:
+                if not cols:
+                    continue
+                known[t] = set()
+                for k, v in cols:
+                    known[t].add(k)
+                    out.append((u, t, k, kind(v), "created"))
+            else:
+                for k, v in cols:
+                    if k not in known[t]:
+                        known[t].add(k)
+                        out.append((u, t, k, kind(v), "added"))
+    return out

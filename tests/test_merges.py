@@ -182,3 +182,16 @@ def test_multi_table_upload_equals_sequential_replay(spark, data_root, scale):
         assert set(g) == set(want)
         for k, w in want.items():
             assert {c: norm(g[k][c]) for c in cols} == {c: norm(w.get(c)) for c in cols}, k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_schema_evolution_equals_sequential_replay(spark, data_root, scale):
+    from rollbook.operators.schema import LOG_COLUMNS, evolve_schema
+    from rollbook.sources.tables import SPECS
+
+    base = os.path.join(data_root, scale)
+    uploads = read_table(spark, base, "sync_uploads")
+    got = [tuple(r) for r in evolve_schema(spark, uploads)[0].collect()]
+    known = {t: s.names for t, s in SPECS.items()}
+    known.update({t: list(c) for t, c in LOG_COLUMNS.items()})
+    assert got == ref.replay_schema(known, dicts(uploads))
