@@ -617,3 +617,66 @@ def replay_schema(known, uploads):
                         known[t].add(k)
                         out.append((u, t, k, kind(v), "added"))
     return out
+
+
+def _fits_type(dtype, v):
+    """(fits, value) of a generic-route value for a column of Spark type name ``dtype``."""
+    if v is None:
+        return True, None
+    if dtype in ("integer", "long"):
+        return _strict_int(v)
+    if dtype == "double":
+        return _raw_number(v)
+    if dtype == "timestamp_ntz":
+        t = as_text(v)
+        ts = parse_ts(t)
+        return (ts is not None or blank(t)), ts
+    if dtype == "date":
+        d = _ymd(as_text(v).strip())
+        return d is not None, d
+    return True, as_text(v)
+
+
+def replay_universal(spec, stored, uploads, now):
+    """Generic-route batches onto one table (no status rule); new generated ids are left as None."""
+    cols = [n for n, _ in spec.columns]
+    types = {n: t.typeName() for n, t in spec.columns}
+    defaults = {c: (now if d == "now" else d) for c, d in spec.defaults.items()}
+    key = spec.key
+    table = {tuple(r[k] for k in key): dict(r) for r in stored}
+    fresh = []
+    for u, rows in upload_groups([r for r in uploads if r["route"] == "universal"
+                                  and r["table_name"] == spec.name]).items():
+        payloads = [loads(r["payload"]) for r in rows]
+        if any(p is None for p in payloads):
+            continue
+        batch_cols = {c for p in payloads for c in p if c in cols}
+        if not batch_cols:
+            continue
+        recs, ok = [], True
+        for p in payloads:
+            rec = {}
+            for c in batch_cols:
+                good, val = _fits_type(types[c], p.get(c))
+                ok = ok and good
+                rec[c] = val
+            if any(rec.get(k) is None for k in key if k != spec.generated):
+                ok = False
+            recs.append(rec)
+        if not ok:
+            continue
+        for rec in recs:
+            if spec.generated in key and rec.get(spec.generated) is None:
+                new = {c: defaults.get(c) for c in cols}
+                new.update(rec)
+                fresh.append(new)
+                continue
+            k = tuple(rec.get(c) for c in key)
+            cur = table.get(k)
+            if cur is None:
+                new = {c: defaults.get(c) for c in cols}
+                new.update(rec)
+                table[k] = new
+            else:
+                cur.update(rec)
+    return table, fresh

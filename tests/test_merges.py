@@ -195,3 +195,28 @@ def test_schema_evolution_equals_sequential_replay(spark, data_root, scale):
     known = {t: s.names for t, s in SPECS.items()}
     known.update({t: list(c) for t, c in LOG_COLUMNS.items()})
     assert got == ref.replay_schema(known, dicts(uploads))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["rooms", "departments", "faculty_subject_map", "activity_attendance", "holidays",
+                                  "semester_dates", "subjects", "faculty"])
+def test_generic_upload_equals_sequential_replay(spark, data_root, scale, name):
+    from rollbook.operators.generic import universal_table
+    from rollbook.sources.tables import SPECS, STORED_TABLES, empty_table
+
+    spec = SPECS[name]
+    base = os.path.join(data_root, scale)
+    stored = read_table(spark, base, name) if name in STORED_TABLES else empty_table(spark, spec)
+    uploads = read_table(spark, base, "sync_uploads")
+    got = dicts(universal_table(stored, uploads, name, NOW)[0])
+    want, fresh = ref.replay_universal(spec, dicts(stored), dicts(uploads), NOW)
+
+    def rows(rs, drop=()):
+        return sorted((tuple(norm(r.get(c)) for c in spec.names if c not in drop) for r in rs), key=repr)
+
+    if spec.generated:
+        assert rows(got, (spec.generated,)) == rows(list(want.values()) + fresh, (spec.generated,))
+        ids = [r[spec.generated] for r in got]
+        assert None not in ids and len(ids) == len(set(ids))
+    else:
+        assert rows(got) == rows(want.values())
