@@ -680,3 +680,45 @@ def replay_universal(spec, stored, uploads, now):
             else:
                 cur.update(rec)
     return table, fresh
+
+
+def universal_accepted(specs, uploads):
+    """(upload_id, table_name) of generic-route uploads a replay applies."""
+    out = set()
+    groups = {}
+    for u, rows in upload_groups([r for r in uploads if r["route"] == "universal"]).items():
+        for r in rows:
+            groups.setdefault((u, r["table_name"]), []).append(r)
+    for (u, t), rows in sorted(groups.items()):
+        spec = specs.get(t)
+        if spec is None or t == "users":
+            continue
+        payloads = [loads(r["payload"]) for r in rows]
+        if any(p is None for p in payloads):
+            continue
+        cols = [n for n, _ in spec.columns]
+        types = {n: dt_.typeName() for n, dt_ in spec.columns}
+        batch_cols = {c for p in payloads for c in p if c in cols}
+        if not batch_cols:
+            continue
+        ok = True
+        for p in payloads:
+            for c in batch_cols:
+                ok = ok and _fits_type(types[c], p.get(c))[0]
+            if any(p.get(k) is None for k in spec.key if k != spec.generated):
+                ok = False
+        if ok:
+            out.add((u, t))
+    return out
+
+
+def timetable_accepted(uploads):
+    out = set()
+    for u, rows in upload_groups([r for r in uploads if r["route"] == "timetable"]).items():
+        payloads = [loads(r["payload"]) for r in rows]
+        if any(p is None for p in payloads):
+            continue
+        if all(as_text(p.get(k)) is not None for p in payloads for k in ("department", "semester", "section", "day")) \
+                and all(_int_or_none(p.get("period_no")) is not None for p in payloads):
+            out.add(u)
+    return out

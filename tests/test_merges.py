@@ -220,3 +220,30 @@ def test_generic_upload_equals_sequential_replay(spark, data_root, scale, name):
         assert None not in ids and len(ids) == len(set(ids))
     else:
         assert rows(got) == rows(want.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_table_update_events_match_replays(spark, data_root, scale):
+    from rollbook.plans.audit import table_update_events
+    from rollbook.sources.tables import SPECS
+
+    base = os.path.join(data_root, scale)
+    t = {n: dicts(read_table(spark, base, n)) for n in ("attendance_changes", "attendance_sheets", "timetable_slots",
+                                                        "semester_dates", "holidays", "attendance_daily", "students",
+                                                        "sync_uploads")}
+    want = set()
+    for u, rows in ref.upload_groups(t["attendance_changes"]).items():
+        if not any(r[c] is None for r in rows for c in ("sbrn", "subject_id", "subject", "semester", "section",
+                                                        "class_date", "attended")):
+            want.add(("attendance_changes", u, "table_updated", "attendance_daily"))
+    status, _ = ref.replay_mark_attendance(t["attendance_sheets"], t["timetable_slots"], t["semester_dates"],
+                                           t["holidays"], t["attendance_daily"])
+    want |= {("attendance_sheets", s, "table_updated", "attendance_daily") for s, (st, _) in status.items()
+             if st == "saved"}
+    want |= {("sync_uploads", u, "table_updated", "timetable_slots") for u in ref.timetable_accepted(t["sync_uploads"])}
+    _, report = ref.replay_students(t["students"], t["sync_uploads"], NOW)
+    want |= {("sync_uploads", u, "table_updated", "students") for u, n in report.items() if n > 0}
+    want |= {("sync_uploads", u, "table_updated", name) for u, name in ref.universal_accepted(SPECS, t["sync_uploads"])}
+    got = [tuple(r) for r in table_update_events(spark, base).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
