@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import jsonvals as J
 from rollbook.operators.merge import drop_rejected, rejected_uploads
 from rollbook.sources.tables import SPECS, TableSpec, default_value
 from rollbook.sources.uploads import now_col, route_records
