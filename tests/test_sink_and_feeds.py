@@ -53,3 +53,31 @@ def test_write_result_versions(spark, sf001):
     assert spark.read.parquet(paths["attendance_daily"]).count() == res.table.count()
     with pytest.raises(Exception):
         sink.write_table(res.table, root, "attendance_daily", "1")
+
+
+def test_all_tables_feed_counts_and_cursors(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from rollbook.sources.tables import STORED_TABLES, read_table
+
+    rows, summary = feeds.all_tables_feed_result(spark, sf001, None)
+    s = {r["table_name"]: r for r in summary.collect()}
+    assert set(s) == set(STORED_TABLES)
+    overall = None
+    for name in STORED_TABLES:
+        df = read_table(spark, sf001, name)
+        assert s[name]["count"] == df.count()
+        assert s[name]["tables"] == len(STORED_TABLES)
+        if "last_updated" in df.columns:
+            top = df.agg(F.max("last_updated")).first()[0]
+            assert s[name]["latest_sync"] == top
+            overall = top if overall is None or (top is not None and top > overall) else overall
+        else:
+            assert s[name]["latest_sync"] is None
+    assert all(r["overall_latest_sync"] == overall for r in s.values())
+    assert rows.count() == sum(r["count"] for r in s.values())
+    later = feeds.all_tables_feed(spark, sf001, "2024-09-15T00:00:00+05:30")
+    by_table = {r[0]: r[1] for r in later.groupBy("table_name").count().collect()}
+    assert by_table["holidays"] == read_table(spark, sf001, "holidays").count()
+    assert by_table.get("students", 0) == read_table(spark, sf001, "students").where(
+        "last_updated > timestamp_ntz'2024-09-15 00:00:00'").count()
