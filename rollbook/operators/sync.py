@@ -106,7 +106,7 @@ def stale_filter(stored: DataFrame, records: DataFrame) -> DataFrame:
     return r.withColumn("kept", F.col("version") >= pre).drop("_prior", "_sv", "_stored")
 
 
-def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult:
+def sync_students(stored: DataFrame, uploads: DataFrame, now=None, with_report: bool = True) -> SyncResult:
     """Apply student uploads with the version / priority guard and the status lock.
 
     A stored row is replaced when the record's (version, status_priority) is
@@ -124,15 +124,6 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult
     # below the filter's floor of 0) need dropping before the merge.  The
     # filter itself runs only for the per-upload report.
     kept = recs.where(F.col("version") >= 0)
-    marked = stale_filter(stored, recs)
-    report = (marked.groupBy("upload_id")
-              .agg(F.count_distinct(F.when(F.col("kept"), F.col("seq"))).alias("kept_records"),
-                   F.count_distinct("seq").alias("records")))
-    accepted = route_records(uploads, "students").select("upload_id").distinct().join(
-        rejected.select("upload_id"), "upload_id", "left_anti")
-    report = accepted.join(report, "upload_id", "left").select(
-        "upload_id", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        F.coalesce("kept_records", F.lit(0)).cast("long").alias("kept_records"))
     cols = [c for c in spec.names if c != "sbrn"]
     merged = fold_merge(stored, with_order(kept, 1, "upload_id", "seq"), ["sbrn"], cols, rule=GT,
                         guard=[F.col("version"), F.coalesce(F.col("status_priority"), F.lit(0))],
@@ -142,6 +133,17 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult
     table = merged.withColumn("academic_status",
                               F.when(locked, F.col("_base_academic_status")).otherwise(F.col("academic_status")))
     table = table.select(*spec.names)
+    if not with_report:
+        return SyncResult(table, rejected, None, None, {"merged": merged})
+    marked = stale_filter(stored, recs)
+    report = (marked.groupBy("upload_id")
+              .agg(F.count_distinct(F.when(F.col("kept"), F.col("seq"))).alias("kept_records"),
+                   F.count_distinct("seq").alias("records")))
+    accepted = route_records(uploads, "students").select("upload_id").distinct().join(
+        rejected.select("upload_id"), "upload_id", "left_anti")
+    report = accepted.join(report, "upload_id", "left").select(
+        "upload_id", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce("kept_records", F.lit(0)).cast("long").alias("kept_records"))
     events = _events(report.where(F.col("kept_records") > 0), "sync_uploads", "students")
     return SyncResult(table, rejected, report, events, {"merged": merged})
 

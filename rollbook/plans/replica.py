@@ -28,7 +28,7 @@ def refresh_replica(spark: SparkSession, base_dir: str, replica: DataFrame, curs
 def sync_round_trip_students(spark: SparkSession, base_dir: str, now=None, since=None) -> DataFrame:
     """Push the student uploads, then pull what changed after ``since`` from the new table."""
     t = Snapshot(spark, base_dir)
-    table = S.sync_students(t("students"), t("sync_uploads"), now).table
+    table = S.sync_students(t("students"), t("sync_uploads"), now, with_report=False).table
     pulled = FD.feed(table, since, FD.STUDENT_FEED_COLUMNS)
     return pulled.select("sbrn", "name", "department", "semester", "section", "session_year", "academic_status",
                          "last_updated", "version", "is_deleted", "deleted_at")
