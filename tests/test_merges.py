@@ -247,3 +247,15 @@ def test_table_update_events_match_replays(spark, data_root, scale):
     got = [tuple(r) for r in table_update_events(spark, base).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_attendance_as_of_early_moment_is_the_snapshot(spark, data_root):
+    from rollbook.plans.audit import attendance_as_of
+
+    base = os.path.join(data_root, "odd")
+    stored = read_table(spark, base, "attendance_daily")
+    got = attendance_as_of(spark, base, at=dt.datetime(2000, 1, 1))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(set(map(tuple, stored.collect())), key=repr)
+    late = attendance_as_of(spark, base, at=dt.datetime(2100, 1, 1))
+    full = S.sync_attendance(stored, read_table(spark, base, "attendance_changes")).table
+    assert sorted(map(tuple, late.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
