@@ -1,10 +1,7 @@
 """Identity clusters: students linked by a shared sync identifier or mobile number.
 
-Connected components are found by min-label propagation on the bipartite
-graph of students and identifiers, entirely with DataFrame aggregates and
-joins.  Each round lowers every label to the smallest one reachable in two
-hops; lineage is cut every round with ``checkpoint()`` into the session's
-checkpoint folder, so a lost executor recomputes at most one round.
+Students and the identifiers they carry form a graph; a cluster is one of its
+connected components.
 """
 
 from __future__ import annotations
@@ -13,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import digits_only
+from rollbook.operators.components import connected_components
 
 
 def identifier_edges(students: DataFrame) -> DataFrame:
@@ -24,23 +22,14 @@ def identifier_edges(students: DataFrame) -> DataFrame:
     return a.unionByName(b).distinct()
 
 
-def identity_clusters(students: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(students: DataFrame) -> DataFrame:
     """(sbrn, cluster_id, size) for students in components of two or more.
 
     cluster_id is the component's smallest roll number in binary order.
     """
-    edges = identifier_edges(students).checkpoint()
-    label = edges.select("sbrn").distinct().withColumn("label", F.col("sbrn"))
-    for _ in range(max_rounds):
-        ident_label = (edges.join(label, "sbrn").groupBy("ident").agg(F.min("label").alias("ilabel")))
-        new = (edges.join(ident_label, "ident").groupBy("sbrn").agg(F.min("ilabel").alias("nl"))
-               .join(label, "sbrn")
-               .select("sbrn", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("_chg")))
-        new = new.checkpoint()
-        changed = new.where("_chg").limit(1).count()
-        label = new.drop("_chg")
-        if changed == 0:
-            break
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (label.join(sizes, "label").where(F.col("size") >= 2)
-            .select("sbrn", F.col("label").alias("cluster_id"), "size"))
+    # An identifier stands for its smallest roll number, so links join students only.
+    edges = identifier_edges(students)
+    first = edges.groupBy("ident").agg(F.min("sbrn").alias("first"))
+    label = connected_components(edges.join(first, "ident").select("sbrn", "first"))
+    sizes = label.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return label.join(sizes, "root").select(F.col("node").alias("sbrn"), F.col("root").alias("cluster_id"), "size")

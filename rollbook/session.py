@@ -39,16 +39,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset.
+    """Return the session's checkpoint folder, creating a local one only for a local session without one.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as given; a local scratch folder is only chosen for local sessions.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that the driver and
+    all executors share.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="rollbook-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
