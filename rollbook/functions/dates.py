@@ -18,13 +18,14 @@ def parse_ymd(x) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "yyyy-M-d"))
 
 
-# Leading date-time part of a client timestamp; anything after it, such as a
-# zone offset, is dropped.
-_TS_PREFIX = r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[T ][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?)"
+# Date-time part of a client timestamp.  Behind it may stand a second fraction,
+# which some clients write, and a zone offset; both are dropped.
+_TS_PREFIX = (r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[T ][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?)"
+              r"(?:\.[0-9]+)?\s*(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\s*$")
 
 
 def parse_client_ts(x) -> Column:
-    """Client timestamp text to TIMESTAMP_NTZ; a zone offset is dropped; NULL if unparsable."""
+    """Client timestamp text to TIMESTAMP_NTZ; a zone offset is dropped; NULL if unparsable or followed by other text."""
     c = _c(x)
     head = F.regexp_extract(c, _TS_PREFIX, 1)
     return F.when(head != F.lit(""), F.regexp_replace(head, "T", " ").try_cast("timestamp_ntz"))

@@ -80,10 +80,10 @@ def lenient_version(v: Column, name: str = "version") -> Column:
     A JSON integer gives itself, or 1 when it is 0; a fractional number
     truncates toward zero (2.7 gives 2; 0.0 gives 1); text holding an integer
     gives that integer ("0" gives 0); any other text, boolean, absent or null
-    gives 1.
+    gives 1, and so does a number too large for the column.
     """
     num = typed(v, name, "double")
-    as_num = F.when(num == F.lit(0.0), F.lit(1)).otherwise(F.floor(F.abs(num)) * F.signum(num)).cast("int")
-    return (F.when(is_number(v, name), as_num)
+    as_num = F.when(num == F.lit(0.0), F.lit(1)).otherwise(F.floor(F.abs(num)) * F.signum(num)).try_cast("int")
+    return (F.when(is_number(v, name), F.coalesce(as_num, F.lit(1)))
             .when(is_string(v, name), F.coalesce(integer_text(text(v, name)), F.lit(1)))
             .otherwise(F.lit(1)))

@@ -128,7 +128,7 @@ def off_day_rows(att: DataFrame, students: DataFrame, semester_dates: DataFrame,
 def without_period(att: DataFrame, students: DataFrame, slots: DataFrame) -> DataFrame:
     """Stored attendance for a subject the class timetable does not schedule on that weekday."""
     r = att.join(student_departments(students).select("sbrn", "_dept"), "sbrn")
-    r = scheduled(r, slots, F.col("_dept"), F.col("semester"), F.col("subject_id"), weekday_abbr("class_date"),
+    r = scheduled(r, slots, F.col("_dept"), F.col("semester"), F.col("subject"), weekday_abbr("class_date"),
                   F.col("section"))
     return r.where(~F.col("_scheduled")).select("sbrn", "subject_id", "semester", "section", "class_date",
                                                 F.col("_dept").alias("department"))

@@ -106,7 +106,7 @@ def stale_filter(stored: DataFrame, records: DataFrame) -> DataFrame:
     return r.withColumn("kept", F.col("version") >= pre).drop("_prior", "_sv", "_stored")
 
 
-def sync_students(stored: DataFrame, uploads: DataFrame, now=None, with_report: bool = True) -> SyncResult:
+def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult:
     """Apply student uploads with the version / priority guard and the status lock.
 
     A stored row is replaced when the record's (version, status_priority) is
@@ -122,7 +122,7 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None, with_report:
     # never above the version a record meets at its turn, so a record it
     # drops would lose the guard anyway; only negative versions (always
     # below the filter's floor of 0) need dropping before the merge.  The
-    # filter itself runs only for the per-upload report.
+    # filter itself serves the per-upload report.
     kept = recs.where(F.col("version") >= 0)
     cols = [c for c in spec.names if c != "sbrn"]
     merged = fold_merge(stored, with_order(kept, 1, "upload_id", "seq"), ["sbrn"], cols, rule=GT,
@@ -133,8 +133,6 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None, with_report:
     table = merged.withColumn("academic_status",
                               F.when(locked, F.col("_base_academic_status")).otherwise(F.col("academic_status")))
     table = table.select(*spec.names)
-    if not with_report:
-        return SyncResult(table, rejected, None, None, {"merged": merged})
     marked = stale_filter(stored, recs)
     report = (marked.groupBy("upload_id")
               .agg(F.count_distinct(F.when(F.col("kept"), F.col("seq"))).alias("kept_records"),

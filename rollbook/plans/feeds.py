@@ -40,11 +40,10 @@ def all_tables_feed_result(spark: SparkSession, base_dir: str, since=None) -> tu
     """
     FD.parse_since(since)
     t = Snapshot(spark, base_dir)
-    parts = [FD.table_feed(t(n), n, since) for n in STORED_TABLES]
+    parts = [FD.table_records(t(n), n, since) for n in STORED_TABLES]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    rows = rows.orderBy("table_name", F.col("last_updated").asc_nulls_last())
     summary = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("count"), F.max("last_updated").alias("latest_sync"))
     names = spark.createDataFrame([(n,) for n in STORED_TABLES], "table_name string")
     summary = (names.join(summary, "table_name", "left")
@@ -60,5 +59,7 @@ def all_tables_feed(spark: SparkSession, base_dir: str, since=None) -> DataFrame
 
 
 def feed_cursor(spark: SparkSession, base_dir: str, table_name: str = "students", since=None) -> DataFrame:
-    """Row count and next cursor of a table's feed."""
-    return FD.cursor(FD.changed_since(Snapshot(spark, base_dir)(table_name), since))
+    """Row count and next cursor of a stored table's feed; the cursor is NULL where no row carries a time."""
+    if table_name not in STORED_TABLES:
+        raise ValueError(f"table not available for download: {table_name!r}")
+    return FD.cursor(FD.table_records(Snapshot(spark, base_dir)(table_name), table_name, since))
