@@ -9,6 +9,7 @@ documents and none needs padding.  Training batches take sequences of one
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -48,6 +49,9 @@ class ChunkEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.ends_word[number] = token.endswith("</w>")
         self.known: dict[str, bytes] = {"": b""}
         self.words: dict[str, bytes] = {}
 
@@ -63,11 +67,23 @@ class ChunkEncoder:
             self.words.clear()
         self.words[""] = b""
         open_words = [w for w in {w for pair in new.values() for w in pair} if w not in self.words]
+        self._learn_letters([w for w in open_words if w.isalpha() and w.lower().isalpha()])
+        open_words = [w for w in open_words if w not in self.words]
         found = self.tokenizer.encode_batch_fast(open_words, add_special_tokens=False)
         self.words.update(zip(open_words, (array("I", e.ids).tobytes() for e in found)))
         for chunk, (word, mark) in new.items():
             self.known[chunk] = self.words[word] + self.words[mark]
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters only as one text.  Each ends with a token that only ends words."""
+        for start in range(0, len(words), 5_000):
+            part = words[start:start + 5_000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            borders = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(borders) == len(part):
+                raw = ids.tobytes()
+                self.words.update((w, raw[4 * a:4 * b]) for w, a, b in zip(part, [0, *borders], borders))
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text, as bytes."""
         waiting: list[list] = []
@@ -98,6 +114,7 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> ChunkEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
     return ChunkEncoder(vocabulary)
 
 
