@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from rollbook.llm.tables import documents
+from rollbook.llm.tables import documents, split_by_keys
 from rollbook.operators.components import connected_components
 from rollbook.sources.scratch import saved
 
@@ -179,7 +179,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     pairs = saved(placed.join(leaders, "bucket").where("first <> leader")
                   .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct(), "pairs")
     ends = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
-    needed = saved(texts.join(ends, texts.doc == ends.a, "left_semi"), "texts")
+    possible, _ = split_by_keys(texts, "doc", ends)
+    needed = saved(possible.join(ends, F.col("doc") == F.col("a"), "left_semi"), "texts")
     links = (pairs.join(needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
              .join(needed.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
              .where(_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))

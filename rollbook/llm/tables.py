@@ -39,3 +39,32 @@ def smallest_by_hash(rows: DataFrame, group: str, key: str, count: int) -> DataF
     order = Window.partitionBy(group).orderBy(F.xxhash64(key), F.col(key))
     return (rows.select(group, key).withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") <= count).drop("_rank"))
+
+
+# Numbers of 4 KB bitmaps that stand for a set of keys: 2 MB whatever the size of the set.
+BITMAPS = 512
+_BITS = 32_768
+
+
+def split_by_keys(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key may be among ``wanted``, and rows whose key surely is not.
+
+    Lets a join with a small share of the rows leave the others where they are.
+    The keys of ``wanted`` (its first column) are hashed into bitmaps of fixed
+    size, which every executor gets.  The fuller they are, the more rows count as
+    possible; the join that follows decides.  Null keys are surely not wanted.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(BITMAPS * _BITS))
+
+    name = wanted.columns[0]
+    bitmaps = (wanted.where(F.col(name).isNotNull()).select(place(name).alias("_place"))
+               .groupBy(F.floor(F.col("_place") / _BITS).alias("_bitmap"))
+               .agg(F.bitmap_construct_agg(F.col("_place") % _BITS).alias("_bits")))
+    at = F.col("_place") % _BITS
+    byte = F.conv(F.hex(F.expr(f"substring(_bits, cast(_place % {_BITS} div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    marked = (rows.withColumn("_place", place(key))
+              .join(F.broadcast(bitmaps), F.floor(F.col("_place") / _BITS) == F.col("_bitmap"), "left")
+              .withColumn("_maybe", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)) & F.col(key).isNotNull()))
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    return marked.where("_maybe").select(*columns), marked.where("not _maybe").select(*columns)
