@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 from xxhash import xxh64_intdigest
 
-from rollbook.llm.tables import documents
+from rollbook.llm.tables import documents, split_by_keys
 from rollbook.sources.scratch import saved
 
 MIN_WORDS = 25
@@ -123,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                  .select(F.col(key).alias("_doc"), F.explode(_runs(text)).alias("_run")), "runs")
     shared = (runs.groupBy("_run").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"))
               .where("first < last").select("_run", "first"))
-    gone = (runs.join(shared, "_run").where("_doc > first").groupBy("_doc").agg(F.collect_set("_run").alias("_gone")))
+    gone = saved(runs.join(shared, "_run").where("_doc > first").groupBy("_doc").agg(F.collect_set("_run").alias("_gone")), "gone")
 
     @F.pandas_udf("text string, removed int")
     def cleaned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -132,7 +132,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
             yield pd.DataFrame(rows, columns=["text", "removed"])
 
     kept = [c for c in docs.columns if c.lower() != "removed_sentences"]
-    joined = docs.join(gone, F.col(key) == F.col("_doc"), "left")
+    # Most documents lose nothing and need not travel to the list of runs.
+    changed, unchanged = split_by_keys(docs.select(*kept), key, gone)
+    joined = changed.join(gone, F.col(key) == F.col("_doc"), "left").drop("_doc").unionByName(
+        unchanged.withColumn("_gone", F.lit(None).cast("array<long>")))
     out = joined.select(*[F.col(f"`{c}`") for c in kept], cleaned(F.col(text), "_gone").alias("_cleaned"))
     return out.select(*[F.col("_cleaned.text").alias(c) if c == text else F.col(f"`{c}`") for c in kept],
                       F.col("_cleaned.removed").alias("removed_sentences"))
