@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import language, near_duplicates, packing, pii, repeated_passages
-from rollbook.llm.tables import documents
+from rollbook.llm.tables import documents, split_by_keys
 from rollbook.llm.tokenizer_files import read_json, tokenizer_path
 from rollbook.sources.scratch import saved
 
@@ -35,8 +35,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"))
-    first = groups.where(F.col("doc_id") == F.col("group_id")).select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+    others = saved(groups.where(F.col("doc_id") != F.col("group_id")).select("doc_id"), "duplicates")
+    possible, unique = split_by_keys(docs.select(*COLUMNS), "doc_id", others)
+    return unique.unionByName(possible.join(others, "doc_id", "left_anti"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
