@@ -25,7 +25,7 @@ def is_object(payload_text, v) -> Column:
 
 
 def _vget(v: Column, name: str, typ: str = "variant") -> Column:
-    return F.try_variant_get(v, f"$.{name}", typ)
+    return F.try_variant_get(v, f"$.{name}" if name.isidentifier() else f'$["{name}"]', typ)
 
 
 def field(v: Column, name: str) -> Column:

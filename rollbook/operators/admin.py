@@ -74,7 +74,7 @@ def append_students(students: DataFrame, inserted: DataFrame, now=None) -> DataF
     n = now_col(now)
     filled = inserted.select(*[F.col(c) if c in inserted.columns else default_value(spec, c, n).alias(c)
                                for c in spec.names])
-    return conform(students, spec, keep_extra=False).unionByName(filled)
+    return conform(students, spec).unionByName(filled, allowMissingColumns=True)
 
 
 def legacy_subjects(subjects: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.sources.tables import named
+
 LAST = "last"  # no guard: latest row wins
 GE = "ge"      # update when stored guard <= incoming guard
 GT = "gt"      # update when stored guard < incoming guard
@@ -60,22 +62,27 @@ def fold_merge(
     ``_base_tier`` (0 when the key was stored, else 1), ``_win_tier``,
     ``_win_upload``, ``_win_seq`` of the winning row, and ``_base_<c>`` for
     each name in ``extra_base`` (values of the earliest row).
+
+    Other columns of ``stored``, such as those that clients have added, keep
+    their stored values and are NULL in new rows; they follow ``columns``.
     """
+    others = []
     if stored is not None:
-        stored = with_order(stored, 0)
-        rows = stored.unionByName(changes.select(*stored.columns))
+        others = [c for c in stored.columns if c not in {*key, *columns}]
+        shared = [c for c in stored.columns if c not in others]
+        rows = with_order(stored, 0).unionByName(changes.select(*shared, *ORDER_COLS), allowMissingColumns=True)
     else:
         rows = changes
     order = F.struct(*[F.col(c) for c in ORDER_COLS])
     neg_order = F.struct(*[(-F.col(c)).alias(c) for c in ORDER_COLS])
     row = F.struct(*[F.col(c) for c in columns])
     gnull = guard[0].isNull() if guard else F.lit(False)
-    base_only = list(dict.fromkeys(list(insert_only) + list(extra_base)))
+    base_only = list(dict.fromkeys([*insert_only, *extra_base, *others]))
 
     base = F.min(F.struct(
         order.alias("o"),
         gnull.alias("gnull"),
-        F.struct(*[F.col(c) for c in base_only]).alias("ins") if base_only else F.lit(None).alias("ins"),
+        F.struct(*[named(c) for c in base_only]).alias("ins") if base_only else F.lit(None).alias("ins"),
         F.when(gnull, row).alias("row"),
     )).alias("_base")
     if rule == LAST:
@@ -98,6 +105,7 @@ def fold_merge(
         if c in insert_only:
             v = F.col(f"_base.ins.{c}")
         out.append(v.alias(c))
+    out += [F.col("_base.ins").getField(c).alias(c) for c in others]
     meta = [
         F.col("_base.o._tier").alias("_base_tier"),
         F.when(base_wins, F.col("_base.o._tier")).otherwise(F.col("_win.o._tier") * sign).alias("_win_tier"),

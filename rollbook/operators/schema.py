@@ -65,10 +65,21 @@ def evolve_schema(spark: SparkSession, uploads: DataFrame) -> tuple[DataFrame, D
     return out.orderBy("upload_id", "_seq", "_pos").drop("_seq", "_pos"), rejected
 
 
-def widen(df: DataFrame, added: list[tuple[str, str]]) -> DataFrame:
-    """Add nullable columns (name, type) that ``df`` lacks; existing columns are untouched."""
-    have = set(df.columns)
-    return df.withColumns({n: F.lit(None).cast(t) for n, t in added if n not in have})
+def widened(tables: dict[str, DataFrame], changes: DataFrame) -> dict[str, DataFrame]:
+    """The tables with the columns that schema uploads have added to them, NULL in every stored row.
+
+    ``changes`` comes from ``evolve_schema``.  Only column names of the given
+    tables are read from it, so its size here is that of their schemas.  A
+    name that differs from an earlier column only in case adds nothing, since
+    Spark would take one for the other.
+    """
+    added = (changes.where((F.col("action") == "added") & F.col("table_name").isin(*tables))
+             .select("table_name", "column_name", "column_type").collect())
+    out = dict(tables)
+    for name, column, kind in sorted(added):
+        if column.lower() not in map(str.lower, out[name].columns):
+            out[name] = out[name].select("*", F.lit(None).cast(kind).alias(column))
+    return out
 
 
 def backfill_columns(df: DataFrame, spec: TableSpec, now=None, skip: tuple = ("status_priority",)) -> DataFrame:
@@ -87,7 +98,7 @@ def conform_rows(df: DataFrame, spec: TableSpec, now=None) -> tuple[DataFrame, D
 
     Returns (valid, violations).  Values are cast with ``try_cast`` (an
     unparsable value becomes NULL rather than failing the job), omitted
-    columns take their defaults, and a row is a violation when a key or
+    columns take their defaults (an explicit NULL stays), and a row is a violation when a key or
     required column is NULL, with ``rule`` naming the first broken rule.
     For ``departments`` a name already used by an earlier row (by id) is a
     violation too, which keeps names unique.
@@ -96,10 +107,7 @@ def conform_rows(df: DataFrame, spec: TableSpec, now=None) -> tuple[DataFrame, D
     cols = []
     for c, t in spec.columns:
         if c in df.columns:
-            v = F.col(c).try_cast(t)
-            if spec.defaults.get(c) is not None:
-                v = F.coalesce(v, default_value(spec, c, n))
-            cols.append(v.alias(c))
+            cols.append(F.col(c).try_cast(t).alias(c))
         else:
             cols.append(default_value(spec, c, n).alias(c))
     rows = df.select(*cols)

@@ -9,6 +9,7 @@ keyed aggregate (``rollbook.operators.merge.fold_merge``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from rollbook.functions import jsonvals as J
 from rollbook.functions.text import is_blank
 from rollbook.operators.merge import GE, GT, LAST, drop_rejected, fold_merge, rejected_uploads, with_order
 from rollbook.operators.roster import session_year_from_sbrn
-from rollbook.sources.tables import SPECS, conform
+from rollbook.operators.scan import prefix_count, prefix_max, range_split
+from rollbook.sources.tables import SPECS, conform, named
 from rollbook.sources.uploads import double_field, int_field, long_field, now_col, route_records, ts_field
 
 
@@ -31,6 +33,11 @@ class SyncResult:
     side: dict = field(default_factory=dict)
 
 
+def _columns_of(stored: DataFrame) -> list[Column]:
+    """The stored table's columns, those that clients have added included."""
+    return [named(c) for c in stored.columns]
+
+
 def _events(uploads: DataFrame, source: str, table_name: str | Column, id_col: str = "upload_id") -> DataFrame:
     tn = F.lit(table_name) if isinstance(table_name, str) else table_name
     return uploads.select(F.lit(source).alias("source"), F.col(id_col).cast("long").alias("request_id"),
@@ -94,8 +101,6 @@ def stale_filter(stored: DataFrame, records: DataFrame) -> DataFrame:
     upload) with an ordered prefix scan (``rollbook.operators.scan``), so a
     key re-sent in many uploads is spread over several tasks.
     """
-    from rollbook.operators.scan import prefix_max, range_split
-
     per_upload = records.groupBy("sbrn", "upload_id").agg(F.max("version").alias("_uv"))
     prior = prefix_max(range_split(per_upload, ["sbrn"], ["upload_id"]), ["sbrn"], ["upload_id"], F.col("_uv"),
                        "_prior").select("sbrn", "upload_id", "_prior")
@@ -116,7 +121,7 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult
     insert-only.
     """
     spec = SPECS["students"]
-    stored = conform(stored, spec, keep_extra=False)
+    stored = conform(stored, spec)
     recs, rejected = student_records(uploads, now)
     # The stale filter compares with the version before the upload, which is
     # never above the version a record meets at its turn, so a record it
@@ -132,7 +137,7 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult
     locked = (F.col("_base_tier") == 0) & (F.col("_base_status_locked") == 1)
     table = merged.withColumn("academic_status",
                               F.when(locked, F.col("_base_academic_status")).otherwise(F.col("academic_status")))
-    table = table.select(*spec.names)
+    table = table.select(*_columns_of(stored))
     marked = stale_filter(stored, recs)
     report = (marked.groupBy("upload_id")
               .agg(F.count_distinct(F.when(F.col("kept"), F.col("seq"))).alias("kept_records"),
@@ -143,7 +148,7 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult
         "upload_id", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("kept_records", F.lit(0)).cast("long").alias("kept_records"))
     events = _events(report.where(F.col("kept_records") > 0), "sync_uploads", "students")
-    return SyncResult(table, rejected, report, events, {"merged": merged})
+    return SyncResult(table, rejected, report, events)
 
 
 # ----------------------------------------------------------------- faculty
@@ -180,9 +185,10 @@ def sync_faculty(stored: DataFrame, uploads: DataFrame) -> SyncResult:
     recs = ok.select("upload_id", "seq", *[J.text(v, c).alias(c) for c in FACULTY_FIELDS[:6]],
                      lu.alias("last_updated"), ver.alias("version"), isd.alias("is_deleted"))
     cols = [c for c in spec.names if c != "faculty_id"]
-    merged = fold_merge(conform(stored, spec, keep_extra=False), with_order(recs, 1, "upload_id", "seq"),
-                        ["faculty_id"], cols, rule=GE, guard=[F.col("version")])
-    return SyncResult(merged.select(*spec.names), rejected, None, None)
+    stored = conform(stored, spec)
+    merged = fold_merge(stored, with_order(recs, 1, "upload_id", "seq"), ["faculty_id"], cols, rule=GE,
+                        guard=[F.col("version")])
+    return SyncResult(merged.select(*_columns_of(stored)), rejected, None, None)
 
 
 # --------------------------------------------------------------- timetable
@@ -225,15 +231,14 @@ def timetable_records(uploads: DataFrame, now=None) -> tuple[DataFrame, DataFram
     return recs, rejected
 
 
-def assign_ids(df: DataFrame, is_new: Column, id_col: str, start_after) -> DataFrame:
-    """Give rows flagged ``is_new`` a fresh id above ``start_after`` (unique, not dense).
+def assign_ids(new: DataFrame, id_col: str, start_after: int, order: Sequence[str]) -> DataFrame:
+    """Give new rows the ids after ``start_after``, without gaps, in the given order.
 
-    ``monotonically_increasing_id`` encodes the partition index in its high
-    bits, so ids are unique across tasks without a global sort or a
-    single-partition window.
+    Every task numbers its own range of rows; only the counts of the ranges
+    are added up in one place.
     """
-    return df.withColumn(id_col, F.when(is_new, F.lit(start_after).cast("long") + F.lit(1)
-                                        + F.monotonically_increasing_id()).otherwise(F.col(id_col)))
+    numbered = prefix_count(range_split(new, [], order), [], order, F.lit(True), "_number")
+    return numbered.withColumn(id_col, (F.col("_number") + start_after).cast(new.schema[id_col].dataType)).drop("_number", "_part")
 
 
 def sync_timetable(stored: DataFrame, subjects: DataFrame, uploads: DataFrame, now=None) -> SyncResult:
@@ -246,16 +251,17 @@ def sync_timetable(stored: DataFrame, subjects: DataFrame, uploads: DataFrame, n
     from rollbook.operators.timetable import derive_subjects
 
     spec = SPECS["timetable_slots"]
-    stored = conform(stored, spec, keep_extra=False)
+    stored = conform(stored, spec)
     recs, rejected = timetable_records(uploads, now)
     recs = recs.withColumns({"id": F.lit(None).cast("long"), "sync_pending": F.lit(0)})
     cols = [c for c in spec.names if c not in SLOT_KEY]
     merged = fold_merge(stored, with_order(recs, 1, "upload_id", "seq"), list(SLOT_KEY), cols, rule=GE,
                         guard=[F.col("version")], insert_only=["id", "sync_pending"])
     max_id = stored.agg(F.max("id")).first()[0] or 0
-    table = assign_ids(merged, F.col("_base_tier") == 1, "id", max_id).select(*spec.names)
+    fresh = assign_ids(merged.where("_base_tier = 1").select(*_columns_of(stored)), "id", max_id, SLOT_KEY)
+    table = merged.where("_base_tier = 0").select(*_columns_of(stored)).unionByName(fresh)
     new_subjects = derive_subjects(table, subjects)
-    subj = subjects.select(*SPECS["subjects"].names).unionByName(new_subjects)
+    subj = conform(subjects, SPECS["subjects"]).unionByName(new_subjects, allowMissingColumns=True)
     applied = recs.select("upload_id").distinct()
     events = _events(applied, "sync_uploads", "timetable_slots")
     return SyncResult(table, rejected, None, events, {"subjects": subj, "derived_subjects": new_subjects})
@@ -292,19 +298,19 @@ def merge_attendance(stored: DataFrame, changes: DataFrame, touched_months_only:
     list is bounded by the calendar and is broadcast.
     """
     spec = SPECS["attendance_daily"]
-    stored = conform(stored, spec, keep_extra=False)
+    stored = conform(stored, spec)
     cols = ["subject", "attended", "last_updated"]
     if not touched_months_only:
         return fold_merge(stored, changes, list(ATT_KEY), cols, rule=GT, guard=[F.col("last_updated")],
-                          insert_only=["subject"]).select(*spec.names)
+                          insert_only=["subject"]).select(*_columns_of(stored))
     month = F.trunc(F.col("class_date"), "month")
     months = F.broadcast(changes.select(month.alias("_month")).distinct())
     st = stored.withColumn("_month", month)
     touched = st.join(months, "_month", "left_semi").drop("_month")
     untouched = st.join(months, "_month", "left_anti").drop("_month")
     merged = fold_merge(touched, changes, list(ATT_KEY), cols, rule=GT, guard=[F.col("last_updated")],
-                        insert_only=["subject"]).select(*spec.names)
-    return merged.unionByName(untouched.select(*spec.names))
+                        insert_only=["subject"]).select(*_columns_of(stored))
+    return merged.unionByName(untouched)
 
 
 def sync_attendance(stored: DataFrame, changes: DataFrame) -> SyncResult:
@@ -364,12 +370,12 @@ def _result_rows(rows: DataFrame, key: tuple, numeric: tuple, text_cols: tuple,
 def _upsert_results(stored: DataFrame, recs: DataFrame, table: str, key: tuple, overwrite: list,
                     insert_only: list) -> DataFrame:
     spec = SPECS[table]
-    stored = conform(stored, spec, keep_extra=False)
+    stored = conform(stored, spec)
     recs = conform(recs, spec, keep_extra=True).select("upload_id", "seq", *spec.names)
     cols = [c for c in spec.names if c not in key]
     merged = fold_merge(stored, with_order(recs, 1, "upload_id", "seq"), list(key), cols, rule=LAST,
                         insert_only=[c for c in cols if c not in overwrite])
-    return merged.select(*spec.names)
+    return merged.select(*_columns_of(stored))
 
 
 def sync_result_subjects(stored: DataFrame, uploads: DataFrame) -> SyncResult:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import admin as AD
 from rollbook.operators import schema as SC
+from rollbook.sources.sink import commit
 from rollbook.sources.tables import SPECS, STORED_TABLES, Snapshot
 
 
@@ -15,58 +18,56 @@ def sync_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.evolve_schema(spark, Snapshot(spark, base_dir)("sync_uploads"))[0]
 
 
-def delete_students(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of every delete request: deleted or not_found."""
+def delete_students(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome of every delete request, deleted or not_found, once the students table is written without the deleted."""
     t = Snapshot(spark, base_dir)
-    return AD.delete_students(t("students"), t("sync_uploads"))[0]
+    outcomes, left = AD.delete_students(t("students"), t("sync_uploads"))
+    return commit({"students": left, "delete_requests": outcomes}, out_dir)["delete_requests"]
 
 
-def reset_timetable(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The timetable left after the desktop reset requests."""
+def reset_timetable(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The timetable left after the desktop reset requests, as written."""
     t = Snapshot(spark, base_dir)
-    return AD.reset_timetable(t("timetable_slots"), t("sync_uploads"))
+    return commit({"timetable_slots": AD.reset_timetable(t("timetable_slots"), t("sync_uploads"))}, out_dir)["timetable_slots"]
 
 
-def reset_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts before and after emptying every stored table except the login table.
+def reset_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every stored table except the login table empty; row counts before and after.
 
     The emptied tables keep their full schemas; generated ids restart from 1
-    because new ids are assigned above the table's current maximum.
+    because new ids follow the table's current maximum.
     """
     t = Snapshot(spark, base_dir)
-    out = None
-    for n in STORED_TABLES:
-        c = t(n).agg(F.count(F.lit(1)).alias("rows_before")).select(
-            F.lit(n).alias("table_name"), "rows_before", F.lit(0).cast("long").alias("rows_after"))
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
-def emptied_tables(spark: SparkSession, base_dir: str) -> dict:
-    """Every stored table emptied with its schema (``limit(0)`` keeps the columns)."""
-    t = Snapshot(spark, base_dir)
-    return {n: t(n).limit(0) for n in STORED_TABLES}
+    emptied = commit({n: t(n).limit(0) for n in STORED_TABLES}, out_dir)
+    counts = [t(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_before"))
+              .join(emptied[n].agg(F.count(F.lit(1)).alias("rows_after"))) for n in STORED_TABLES]
+    return reduce(DataFrame.unionByName, counts)
 
 
-def migrate_legacy_students(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Legacy desktop students inserted into the central table (new roll numbers only)."""
+def migrate_legacy_students(spark: SparkSession, base_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
+    """Legacy desktop students inserted into the central table (new roll numbers only), once it is written."""
     t = Snapshot(spark, base_dir)
-    return AD.legacy_students(t("students"), t("sync_uploads"))[0]
+    inserted, read = AD.legacy_students(t("students"), t("sync_uploads"))
+    return commit({"students": AD.append_students(t("students"), inserted, now), "inserted": inserted, "read": read},
+                  out_dir)["inserted"]
 
 
-def migrate_legacy_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Legacy desktop subjects inserted into the catalogue, one row per mapped semester."""
+def migrate_legacy_subjects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Legacy desktop subjects inserted into the catalogue, one row per mapped semester, once it is written."""
     t = Snapshot(spark, base_dir)
-    return AD.legacy_subjects(t("subjects"), t("sync_uploads"))[0]
+    inserted, attempted = AD.legacy_subjects(t("subjects"), t("sync_uploads"))
+    subjects = t("subjects").unionByName(inserted, allowMissingColumns=True)
+    return commit({"subjects": subjects, "inserted": inserted, "attempted": attempted}, out_dir)["inserted"]
 
 
-def backfill_session_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Old and new session year of every student whose session year is blank."""
+def backfill_session_year(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Old and new session year of every student whose session year is blank, once the filled table is written."""
     from rollbook.operators.roster import backfill_session_year as fill
 
-    return fill(Snapshot(spark, base_dir)("students"))[0]
+    changes, students = fill(Snapshot(spark, base_dir)("students"))
+    return commit({"students": students, "changes": changes}, out_dir)["changes"]
 
 
-def repair_students_schema(old_students: DataFrame, now=None) -> DataFrame:
-    """An old students snapshot brought to the current schema with defaults for missing columns."""
-    return SC.backfill_columns(old_students, SPECS["students"], now)
+def repair_students_schema(old_students: DataFrame, now=None, out_dir: str | None = None) -> DataFrame:
+    """An old students snapshot written under the current schema, with defaults for missing columns."""
+    return commit({"students": SC.backfill_columns(old_students, SPECS["students"], now)}, out_dir)["students"]

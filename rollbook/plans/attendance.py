@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import attendance as A
 from rollbook.operators import sync as S
+from rollbook.sources.sink import commit_result
 from rollbook.sources.tables import Snapshot
 
 
@@ -28,9 +29,9 @@ def mark_attendance_result(spark: SparkSession, base_dir: str) -> S.SyncResult:
     return S.SyncResult(status, None, None, events, {"attendance_daily": new_daily})
 
 
-def mark_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status and saved entry count of every attendance sheet."""
-    return mark_attendance_result(spark, base_dir).table
+def mark_attendance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status and saved entry count of every attendance sheet, once the saved ones are merged and written."""
+    return commit_result(mark_attendance_result(spark, base_dir), "attendance_sheets", out_dir)["attendance_sheets"]
 
 
 def student_attendance_summary(spark: SparkSession, base_dir: str) -> DataFrame:

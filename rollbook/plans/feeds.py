@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators import feeds as FD
+from rollbook.session import scratch_dir
+from rollbook.sources.sink import write_json_records
 from rollbook.sources.tables import STORED_TABLES, Snapshot
 
 
-def students_feed(spark: SparkSession, base_dir: str, since=None) -> DataFrame:
-    return FD.feed(Snapshot(spark, base_dir)("students"), since, FD.STUDENT_FEED_COLUMNS)
+def students_feed(spark: SparkSession, base_dir: str, since=None, out_dir: str | None = None) -> DataFrame:
+    """Students changed after the cursor, also written as JSON lines to the folder ``records`` under ``out_dir``."""
+    rows = FD.feed(Snapshot(spark, base_dir)("students"), since, FD.STUDENT_FEED_COLUMNS)
+    write_json_records(rows, f"{out_dir or scratch_dir(spark, 'students-feed')}/records")
+    return rows
 
 
 def faculty_feed(spark: SparkSession, base_dir: str, since=None) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import feeds as FD
 from rollbook.operators import sync as S
+from rollbook.sources.sink import commit, commit_result
 from rollbook.sources.tables import Snapshot
 
 
-def refresh_replica(spark: SparkSession, base_dir: str, replica: DataFrame, cursor) -> tuple[DataFrame, DataFrame]:
+def refresh_replica(spark: SparkSession, base_dir: str, replica: DataFrame, cursor,
+                    out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Bring a desktop copy of students up to date by pulling the feed after ``cursor``.
 
     Pulled rows replace replica rows with the same exact roll number.
-    Returns (new replica, new cursor as one row); the new cursor is the
+    Both are written together.  Returns (new replica, new cursor as one row); the new cursor is the
     largest last_updated pulled, or the old cursor when nothing changed.
     """
     pulled = FD.changed_since(Snapshot(spark, base_dir)("students"), cursor).select(*FD.STUDENT_FEED_COLUMNS)
@@ -22,13 +24,15 @@ def refresh_replica(spark: SparkSession, base_dir: str, replica: DataFrame, curs
     new = kept.unionByName(pulled.select(*replica.columns))
     nxt = pulled.agg(F.coalesce(F.max("last_updated"), F.lit(FD.parse_since(cursor)).cast("timestamp_ntz"))
                      .alias("cursor"))
-    return new, nxt
+    written = commit({"students": new, "cursor": nxt}, out_dir)
+    return written["students"], written["cursor"]
 
 
-def sync_round_trip_students(spark: SparkSession, base_dir: str, now=None, since=None) -> DataFrame:
+def sync_round_trip_students(spark: SparkSession, base_dir: str, now=None, since=None,
+                             out_dir: str | None = None) -> DataFrame:
     """Push the student uploads, then pull what changed after ``since`` from the new table."""
     t = Snapshot(spark, base_dir)
-    table = S.sync_students(t("students"), t("sync_uploads"), now).table
+    table = commit_result(S.sync_students(t("students"), t("sync_uploads"), now), "students", out_dir)["students"]
     pulled = FD.feed(table, since, FD.STUDENT_FEED_COLUMNS)
     return pulled.select("sbrn", "name", "department", "semester", "section", "session_year", "academic_status",
                          "last_updated", "version", "is_deleted", "deleted_at")

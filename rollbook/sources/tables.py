@@ -6,7 +6,7 @@ not enforce keys, so key uniqueness is an invariant that the merge jobs keep.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,14 +130,25 @@ def read_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(df, spec)
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name.  Columns that clients add may hold dots or spaces."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def with_added_columns(spec: TableSpec, stored: DataFrame) -> TableSpec:
+    """The spec with the columns that clients have added to the stored table."""
+    added = tuple((f.name, f.dataType) for f in stored.schema if f.name not in spec.names)
+    return replace(spec, columns=spec.columns + added)
+
+
 def conform(df: DataFrame, spec: TableSpec, keep_extra: bool = True) -> DataFrame:
     """Select the spec's columns in spec order, casting and adding missing ones as NULL."""
     have = set(df.columns)
     cols = []
     for n, t in spec.columns:
-        cols.append((F.col(n).cast(t) if n in have else F.lit(None).cast(t)).alias(n))
+        cols.append((named(n).cast(t) if n in have else F.lit(None).cast(t)).alias(n))
     if keep_extra:
-        cols += [F.col(c) for c in df.columns if c not in dict(spec.columns)]
+        cols += [named(c) for c in df.columns if c not in dict(spec.columns)]
     return df.select(*cols)
 
 

@@ -1,12 +1,11 @@
 import datetime as dt
 import json
-import os
 import tempfile
 
 import pytest
 
 from rollbook.operators import feeds as FD
-from rollbook.plans import feeds, sync
+from rollbook.plans import admin, feeds, sync
 from rollbook.sources import sink
 from tests.edge_inputs import table
 
@@ -45,14 +44,43 @@ def test_table_feed_rejects_login_table(spark, sf001):
         feeds.table_feed(spark, sf001, "users")
 
 
-def test_write_result_versions(spark, sf001):
+def test_jobs_write_their_table_with_its_side_outputs(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-sink-")
-    res = sync.sync_attendance_result(spark, sf001)
-    paths = sink.write_result(res, root, "attendance_daily", "1")
-    assert os.path.isdir(paths["attendance_daily"]) and "events" in paths
-    assert spark.read.parquet(paths["attendance_daily"]).count() == res.table.count()
+    table = sync.sync_attendance(spark, sf001, root)
+    written = sink.committed(spark, root)
+    assert set(written) == {"attendance_daily", "attendance_daily__rejected", "attendance_daily__events"}
+    result = sync.sync_attendance_result(spark, sf001)
+    assert written["attendance_daily"].count() == table.count() == result.table.count()
+    assert written["attendance_daily__rejected"].exceptAll(result.rejected).count() == 0
     with pytest.raises(Exception):
-        sink.write_table(res.table, root, "attendance_daily", "1")
+        sink.write_table(table, root, "attendance_daily", "1")
+        sink.write_table(table, root, "attendance_daily", "1")
+
+
+def test_tables_written_together_appear_together(spark):
+    root = tempfile.mkdtemp(prefix="run-sink-")
+    sink.commit({"a": spark.range(1), "b": spark.range(1)}, root)
+    broken = spark.range(2).selectExpr("raise_error('stopped by the test') AS id")
+    with pytest.raises(Exception):
+        sink.commit({"a": spark.range(2), "b": broken}, root)
+    assert {n: df.count() for n, df in sink.committed(spark, root).items()} == {"a": 1, "b": 1}
+    sink.commit({"a": spark.range(3), "b": spark.range(3)}, root)
+    assert {n: df.count() for n, df in sink.committed(spark, root).items()} == {"a": 3, "b": 3}
+
+
+def test_reset_tables_are_written_empty(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-sink-")
+    rows = admin.reset_tables(spark, sf001, root).collect()
+    assert all(r["rows_before"] > 0 and r["rows_after"] == 0 for r in rows) and len(rows) == 9
+    assert all(df.count() == 0 for df in sink.committed(spark, root).values())
+
+
+def test_students_feed_reports_count_and_cursor_and_writes_json_lines(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-feed-")
+    rows = feeds.students_feed(spark, sf001, None, root).collect()
+    lines = [json.loads(r[0]) for r in spark.read.text(f"{root}/records").collect()]
+    assert sorted(x["sbrn"] for x in lines) == sorted(r["sbrn"] for r in rows)
+    assert list(lines[0]) == FD.STUDENT_FEED_COLUMNS
 
 
 def test_all_tables_feed_counts_and_cursors(spark, sf001):
