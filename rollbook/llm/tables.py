@@ -31,14 +31,21 @@ def fold_of(doc_id: int, folds: int) -> int:
 def smallest_by_hash(rows: DataFrame, group: str, key: str, count: int) -> DataFrame:
     """At most ``count`` keys of each group, chosen by a hash of the key so that every run picks the same.
 
-    Reads only the two columns; Spark keeps the first ``count`` of each group
-    before the shuffle, so a hot group never meets in one task.
+    Reads only the two columns.  Groups must be few, like languages or labels:
+    their sizes go to every task, which then passes on only hashes small enough
+    to be among the first.  So about twice ``count`` rows of a group are sorted
+    together, whatever its size.  A key that fills much of its group may leave
+    fewer than ``count``.
     """
     from pyspark.sql import Window
 
-    order = Window.partitionBy(group).orderBy(F.xxhash64(key), F.col(key))
-    return (rows.select(group, key).withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") <= count).drop("_rank"))
+    hashed = rows.select(group, key).withColumn("_hash", F.xxhash64(key))
+    sizes = F.broadcast(hashed.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_size")))
+    # Hashes are spread evenly over 64 bits, so this share of them holds the smallest ``count`` all but surely.
+    share = (2 * count + 50) / F.col("_size")
+    near = hashed.join(sizes, F.col(group) == F.col("_group")).where(F.col("_hash") / 2.0**64 + 0.5 <= share)
+    order = Window.partitionBy(group).orderBy("_hash", key)
+    return near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= count).select(group, key)
 
 
 # Numbers of 4 KB bitmaps that stand for a set of keys: 2 MB whatever the size of the set.

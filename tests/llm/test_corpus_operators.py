@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from rollbook.llm import (approximate_search, byte_bpe, exact_search, language, licenses, near_duplicates, packing, pii,
                           repeated_passages, toxicity)
-from rollbook.llm.tables import split_by_keys
+from rollbook.llm.tables import smallest_by_hash, split_by_keys
 from rollbook.llm.tokenizer_files import read_json, read_ranks, tokenizer_path
 from rollbook.llm.vector_blocks import usable_vectors
 
@@ -187,3 +187,11 @@ def test_split_by_keys_loses_nothing(spark):
     maybe, rest = split_by_keys(rows, "k", wanted)
     assert maybe.count() + rest.count() == 5000
     assert rest.where("k % 7 = 0").count() == 0
+
+
+def test_smallest_by_hash_takes_the_first_of_each_group(spark):
+    rows = spark.range(20_000).selectExpr("id AS k", "CASE WHEN id % 500 = 0 THEN 'rare' WHEN id % 7 > 0 THEN 'common' END AS g")
+    got = {(r.g, r.k) for r in smallest_by_hash(rows, "g", "k", 100).collect()}
+    by_hash = rows.where("g IS NOT NULL").withColumn("h", F.xxhash64("k")).orderBy("h").collect()
+    want = {(g, r.k) for g in ("rare", "common") for r in [r for r in by_hash if r.g == g][:100]}
+    assert got == want
