@@ -28,9 +28,10 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 MAX_TOKENS = 2_048
 END_OF_DOCUMENT = 1
 
-# Chunks of text remembered by a worker, and characters looked at together.  Both bound memory only.
-CHUNKS_KEPT = 600_000
+# Chunks of text remembered by a worker, characters looked at together, and ids given back together.  All bound memory only.
+CHUNKS_KEPT = 300_000
 CHARS_TOGETHER = 1_000_000
+IDS_TOGETHER = 500_000
 
 
 def binary_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
@@ -131,33 +132,39 @@ def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "tex
     source = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     end = array("I", [END_OF_DOCUMENT]).tobytes()
 
+    def placed(keys: pa.Array, documents: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        rows, lengths, starts, sums, totals = [], [], [], [], []
+        for row, ids in documents:
+            raw = memoryview(ids)
+            start, total = 0, len(raw) // 4
+            for length in binary_lengths(total):
+                rows.append(row)
+                lengths.append(length)
+                starts.append(start)
+                sums.append(zlib.crc32(raw[4 * start:4 * (start + length)]))
+                totals.append(total)
+                start += length
+        columns = {"_key": keys.take(pa.array(rows)), "start": pa.array(starts, pa.int64()),
+                   "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64()),
+                   "doc_tokens": pa.array(totals, pa.int64())}
+        if with_ids:
+            borders = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            flat = np.frombuffer(b"".join(ids for _, ids in documents), dtype="<i4")
+            columns["input_ids"] = pa.ListArray.from_arrays(pa.array(borders), pa.array(flat))
+        return pa.RecordBatch.from_pydict(columns)
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
         for batch in batches:
-            rows, lengths, starts, sums, totals, ids = [], [], [], [], [], []
-            for row, body in enumerate(encoder.encode(batch.column(1).to_pylist())):
-                raw = memoryview(body + end)
-                start, total = 0, len(raw) // 4
-                for length in binary_lengths(total):
-                    piece = raw[4 * start:4 * (start + length)]
-                    rows.append(row)
-                    lengths.append(length)
-                    starts.append(start)
-                    sums.append(zlib.crc32(piece))
-                    totals.append(total)
-                    start += length
-                if with_ids:
-                    ids.append(raw)
-            if not rows:
-                continue
-            columns = {"_key": batch.column(0).take(pa.array(rows)), "start": pa.array(starts, pa.int64()),
-                       "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64()),
-                       "doc_tokens": pa.array(totals, pa.int64())}
-            if with_ids:
-                borders = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                flat = np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)
-                columns["input_ids"] = pa.ListArray.from_arrays(pa.array(borders), pa.array(flat))
-            yield pa.RecordBatch.from_pydict(columns)
+            waiting, size = [], 0
+            for row, body in enumerate(encoder.encode(text.as_py() for text in batch.column(1))):
+                waiting.append((row, body + end))
+                size += len(body) // 4 + 1
+                if size >= IDS_TOGETHER:
+                    yield placed(batch.column(0), waiting)
+                    waiting, size = [], 0
+            if waiting:
+                yield placed(batch.column(0), waiting)
 
     kind = source.schema["_key"].dataType.simpleString()
     schema = f"_key {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", input_ids array<int>" * with_ids
