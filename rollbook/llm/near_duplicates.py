@@ -10,10 +10,13 @@ few darts from each run and a short one many from few runs, so every document
 costs about the same number of darts besides one look at each run.
 
 Coordinates are joined in bands: documents that agree in all rows of a band
-meet in a bucket.  In each bucket, every document is compared with one leader,
-another one in each band, by the exact similarity of the texts.  The groups are
-the connected components of the confirmed pairs.  Texts that are equal are
-folded into one before any of this.
+meet in a bucket.  In each bucket, every document is compared with a leader by
+the exact similarity of the texts, and the groups are the connected components
+of the confirmed pairs.  As long as a bucket holds documents of several groups,
+others of them lead it in turn, so any two documents that meet end up compared
+or in one group.  Those that meet most others lead first: the original of many
+edited copies joins them all at once, although the copies differ more from each
+other.  Texts that are equal are folded into one before any of this.
 """
 
 from __future__ import annotations
@@ -161,6 +164,42 @@ def _similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.S
         yield pd.Series(out, dtype=float)
 
 
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough."""
+    return (pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
+            .where(_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))
+
+
+def _joined_groups(waiting: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, root) for the documents that are similar to another one in a bucket, directly or through others.
+
+    ``waiting`` has a row (bucket, first, met, group) for each document in each of its buckets.  A
+    document that has led a bucket was compared with all of it and leaves it; a bucket whose
+    documents are all in one group is done.  Each round has more leaders a bucket than the last.
+    """
+    roots = compared = None
+    leaders = 1
+    while True:
+        order = F.struct("met", F.xxhash64("first").alias("o"), F.col("first").alias("leader"), F.col("group").alias("leads"))
+        chosen = (waiting.groupBy("bucket", F.pmod(F.xxhash64("first"), F.lit(leaders)).alias("part"))
+                  .agg(F.max(order).alias("l")).select("bucket", "l.leader", "l.leads"))
+        pairs = (waiting.join(chosen, "bucket").where("group <> leads")
+                 .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct())
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        links = _similar(pairs, texts)
+        roots = connected_components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
+        rest = (waiting.join(chosen.select("bucket", F.col("leader").alias("first")), ["bucket", "first"], "left_anti")
+                .join(roots, F.col("first") == F.col("node"), "left")
+                .select("bucket", "first", "met", F.coalesce("root", "first").alias("group")))
+        mixed = rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        waiting = saved(rest.join(mixed, "bucket", "left_semi"), "buckets")
+        if waiting.isEmpty():
+            return roots
+        leaders *= 16
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, group_id) for every document; group_id is the smallest key of its group.
 
@@ -171,20 +210,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     looked = saved(texts.select("doc", F.unhex(F.md5("text")).alias("copy"), _bands("text").alias("bands")), "signatures")
     distinct = looked.groupBy("copy").agg(F.min("doc").alias("first"), F.first("bands").alias("bands"))
-    placed = distinct.select("first", F.posexplode("bands").alias("band", "bucket"))
-    # Another leader in each band, so that a text far from one leader meets others.
-    order = F.struct(F.xxhash64("first", "band").alias("o"), F.col("first").alias("leader"))
-    leaders = (placed.groupBy("bucket").agg(F.min(order).alias("l"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").select("bucket", "l.leader"))
-    pairs = saved(placed.join(leaders, "bucket").where("first <> leader")
-                  .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct(), "pairs")
-    ends = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
-    possible, _ = split_by_keys(texts, "doc", ends)
-    needed = saved(possible.join(ends, F.col("doc") == F.col("a"), "left_semi"), "texts")
-    links = (pairs.join(needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(needed.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
-             .where(_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))
-    roots = connected_components(links)
+    placed = distinct.select("first", F.explode("bands").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    together = saved(placed.join(shared, "bucket"), "buckets")
+    meeting = saved(together.groupBy("first").agg(F.sum("n").alias("met")), "meeting")
+    possible, _ = split_by_keys(texts, "doc", meeting)
+    needed = saved(possible.join(meeting, F.col("doc") == F.col("first"), "left_semi"), "texts")
+    roots = _joined_groups(together.join(meeting, "first").select("bucket", "first", "met", F.col("first").alias("group")), needed)
     copies = distinct.select("copy", "first").join(roots, F.col("first") == F.col("node"), "left")\
         .select("copy", F.coalesce("root", "first").alias("group_id"))
     found = looked.select("doc", "copy").join(copies, "copy").groupBy("doc").agg(F.min("group_id").alias("group_id"))

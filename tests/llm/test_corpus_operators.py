@@ -62,6 +62,18 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9}
 
 
+def test_edited_copies_join_through_their_original(spark):
+    # Made-up copies: each is similar to the original, and hardly any two of them to each other.
+    words, rng = sentences(21, 25).split(), random.Random(22)
+    rows = [(500, " ".join(words))]
+    for i in range(1001):
+        if i != 500:
+            places = set(rng.sample(range(5, 290, 6), 5))
+            rows.append((i, " ".join(f"edit{i}x{j}" if j in places else w for j, w in enumerate(words))))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.where("group_id = 0").count() == 1001
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
