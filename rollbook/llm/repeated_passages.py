@@ -1,18 +1,20 @@
 """Removal of passages that repeat across documents, by sliding runs of sentences.
 
-Every text is cut into sentences.  From each sentence, the shortest run of
-consecutive sentences with at least ``MIN_WORDS`` words is hashed, once going
+Every text is cut into sentences, and these into parts after words that stand
+out by their hash among their neighbours.  So equal passages are cut at equal
+words, wherever in a sentence they begin.  From each part, the shortest run of
+consecutive parts with at least ``MIN_WORDS`` words is hashed, once going
 forward and once going back, so that a repeated passage of twice that length is
-covered to its last sentence.  The hashes of all documents are joined: the
-document with the smallest key keeps a run, and the others lose every sentence
-that such a run covers.  Later copies within one document go as well.
+always found.  The hashes of all documents are joined: the document with the
+smallest key keeps a run, and the others lose every part that such a run covers.
+Later copies within one document go as well.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,46 +25,40 @@ from rollbook.llm.tables import documents, split_by_keys
 from rollbook.sources.scratch import saved
 
 MIN_WORDS = 25
-# A longer sentence is cut into parts of this many words, which then count as sentences.
-LONGEST_SENTENCE = 20
-
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
-_WORD_GAP = re.compile(r"\s+")
-
-
-def sentences(text: str) -> tuple[list[int], list[int], list[int]]:
-    """Starts, ends and word counts of the sentences of a text, in characters."""
-    starts, ends, words = [], [], []
-    start = 0
-    for gap in _BREAK.finditer(text):
-        _add_sentence(text, start, gap.start(), starts, ends, words)
-        start = gap.end()
-    _add_sentence(text, start, len(text), starts, ends, words)
-    return starts, ends, words
-
-
-def _add_sentence(text: str, start: int, end: int, starts: list[int], ends: list[int], words: list[int]) -> None:
-    if end <= start:
-        return
-    count = text.count(" ", start, end) + 1
-    if count > LONGEST_SENTENCE:
-        count = 1
-        for gap in _WORD_GAP.finditer(text, start, end):
-            if count == LONGEST_SENTENCE and start < gap.start():
-                starts.append(start)
-                ends.append(gap.start())
-                words.append(count)
-                start, count = gap.end(), 0
-            count += 1
-        if start >= end:
-            return
-    starts.append(start)
-    ends.append(end)
-    words.append(count)
-
-
-def sentence_runs(starts: list[int], ends: list[int], words: list[int]) -> Iterator[tuple[int, int]]:
-    """(first, last) sentence of the shortest long-enough run from each sentence, forward and back."""
+# Of so many words in a row, the one with the smallest hash ends a part.  A start, a run and its end
+# need at most MIN_WORDS + 3 * CUT_WORDS words, which is less than twice MIN_WORDS.
+CUT_WORDS = 8
+
+_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+_ENDS_SENTENCE = np.array([ord(c) for c in ".!?"], dtype=np.uint32)
+
+
+def parts(text: str) -> tuple[list[int], list[int], list[int], list[int]]:
+    """Starts and ends in characters, word counts and sentence numbers of the parts of a text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    space = np.concatenate([[True], _SPACE[np.minimum(codes, len(_SPACE) - 1)], [True]])
+    borders = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = borders[::2], borders[1::2]
+    if not len(starts):
+        return [], [], [], []
+    lines = np.cumsum(codes == 10)
+    new_sentence = np.ones(len(starts), dtype=bool)
+    new_sentence[1:] = np.isin(codes[ends[:-1] - 1], _ENDS_SENTENCE) | (lines[starts[1:]] > lines[starts[:-1]])
+    new_part = new_sentence.copy()
+    if len(starts) > CUT_WORDS:
+        letters = codes.astype(np.uint64)
+        hashes = np.add.reduceat(letters * letters * letters, borders)[::2] if ends[-1] < len(codes) else \
+            np.add.reduceat(letters * letters * letters, borders[:-1])[::2]
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+        last = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS).argmin(axis=1) + np.arange(len(starts) - CUT_WORDS + 1)
+        new_part[last[last + 1 < len(starts)] + 1] = True
+    first = np.flatnonzero(new_part)
+    after = np.append(first[1:], len(starts))
+    return starts[first].tolist(), ends[after - 1].tolist(), (after - first).tolist(), np.cumsum(new_sentence)[first].tolist()
+
+
+def part_runs(starts: list[int], ends: list[int], words: list[int]) -> Iterator[tuple[int, int]]:
+    """(first, last) part of the shortest long-enough run from each part, forward and back."""
     count, last, total = len(starts), -1, 0
     shortest_end, previous = [], None
     for first in range(count):  # the end only moves forward
@@ -83,23 +79,26 @@ def sentence_runs(starts: list[int], ends: list[int], words: list[int]) -> Itera
         previous = (first, last)
 
 
-def run_hashes(text: str) -> tuple[list[int], list[int], list[tuple[int, int]]]:
-    """Sentence starts, signed 64-bit run hashes, and the sentences of each run."""
-    starts, ends, words = sentences(text)
-    runs = list(sentence_runs(starts, ends, words))
+def run_hashes(text: str) -> tuple[list[int], list[int], list[int], list[tuple[int, int]]]:
+    """Starts and sentence numbers of the parts, signed 64-bit run hashes, and the parts of each run."""
+    starts, ends, words, sentences = parts(text)
+    runs = list(part_runs(starts, ends, words))
     hashes = [xxh64_intdigest(text[starts[a]:ends[b]].encode("utf-8", "replace")) - (1 << 63) for a, b in runs]
-    return starts, hashes, runs
+    return starts, sentences, hashes, runs
 
 
 @F.pandas_udf(ArrayType(LongType()))
 def _runs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        yield pd.Series([list(set(run_hashes(t)[1])) if t else [] for t in texts], dtype=object)
+        yield pd.Series([list(set(run_hashes(t)[2])) if t else [] for t in texts], dtype=object)
 
 
 def without_runs(text: str, gone: set[int]) -> tuple[str, int]:
-    """The text without the sentences that a run in ``gone``, or a run met earlier in the text, covers."""
-    starts, hashes, runs = run_hashes(text)
+    """The text without the parts that a run in ``gone``, or a run met earlier in the text, covers.
+
+    Also returns the number of sentences that lost a part or all.
+    """
+    starts, sentences, hashes, runs = run_hashes(text)
     met: dict[int, int] = {}
     covered: set[int] = set()
     for value, (first, last) in sorted(zip(hashes, runs), key=lambda r: r[1]):
@@ -109,7 +108,7 @@ def without_runs(text: str, gone: set[int]) -> tuple[str, int]:
         return text, 0
     borders = [*starts, len(text)]
     borders[0] = 0
-    return "".join(text[borders[i]:borders[i + 1]] for i in range(len(starts)) if i not in covered).rstrip(), len(covered)
+    return "".join(text[borders[i]:borders[i + 1]] for i in range(len(starts)) if i not in covered).rstrip(), len({sentences[i] for i in covered})
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -99,6 +99,16 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert out[4].text is None and out[5].text == "" and out[2]["first"] == "y"
 
 
+def test_passages_without_sentence_ends_are_found_wherever_they_begin():
+    for seed in range(200):
+        passage = sentences(seed, 5, 10).replace(".", "").lower().replace(" ", "\t" if seed % 2 else " ")
+        one, other = (f"{sentences(1000 + seed, 1, 3 + seed % 17)[:-1]} {passage} {sentences(2000 + seed, 2)}",
+                      f"{sentences(3000 + seed, 1, 2 + seed % 23)[:-1]} {passage} {sentences(4000 + seed, 2)}")
+        shared = set(repeated_passages.run_hashes(one)[2])
+        text, removed = repeated_passages.without_runs(other, shared)
+        assert removed and len(other.split()) - len(text.split()) >= repeated_passages.MIN_WORDS
+
+
 def plain_spans(text):
     """The base rules applied one match at a time."""
     def luhn(digits):
