@@ -99,8 +99,10 @@ class LanguageCompressors:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language of the whole text, a score from 0 to 1, and whether the margin is too narrow."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
+        if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
+        if not self.languages:
+            return UNDETERMINED, 0.0, False
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False
         letters = plain_letters(text)
@@ -122,6 +124,7 @@ def with_language(docs: DataFrame, samples: dict[str, tuple[str, ...]], text: st
     """Add ``lang_pred``, ``lang_score`` and ``lang_rejected`` to every document, judged by its whole text.
 
     A null text or one without letters gets ``und``, score 0 and is rejected.
+    Without samples of any language, other texts get ``und`` too but are not rejected.
     Existing columns of these names are replaced; all others pass through and
     never reach the Python workers.
     """

@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rollbook.llm import (approximate_search, byte_bpe, exact_search, language, licenses, near_duplicates, packing, pii,
                           repeated_passages, toxicity)
 from rollbook.llm.tables import smallest_by_hash, split_by_keys
@@ -190,6 +191,12 @@ def test_language_on_held_out_documents(spark, data_root):
     assert language.LanguageCompressors({"xx": ("a",), "yy": ("b",)}).predict("12 !") == ("und", 0.0, True)
 
 
+def test_corpus_without_language_names_is_kept(spark):
+    rows = [(1, sentences(1, 4), None, "web", 1), (2, "12 !", None, "web", 4), (3, None, None, "web", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_toxicity_learns_words_and_tolerates_inserted_characters():
     # Harmless made-up stand-ins for insults.
     rng = random.Random(1)
