@@ -7,6 +7,7 @@ import pytest
 from rollbook.operators import feeds as FD
 from rollbook.plans import admin, feeds, sync
 from rollbook.sources import sink
+from rollbook.sources.tables import STORED_TABLES
 from tests.edge_inputs import table
 
 
@@ -109,3 +110,14 @@ def test_all_tables_feed_counts_and_cursors(spark, sf001):
     assert by_table["holidays"] == read_table(spark, sf001, "holidays").count()
     assert by_table.get("students", 0) == read_table(spark, sf001, "students").where(
         "last_updated > timestamp_ntz'2024-09-15 00:00:00'").count()
+
+
+def test_generic_uploads_write_every_table_with_their_summary(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-sink-")
+    summary = sync.universal_upload(spark, sf001, out_dir=root)
+    written = sink.committed(spark, root)
+    assert set(STORED_TABLES) <= set(written)
+    assert written["universal_uploads"].count() == summary.count() > 0
+    columns = ["sbrn", "name", "academic_status", "version", "is_deleted"]
+    want = sync.universal_upload_students(spark, sf001).select(columns)
+    assert sorted(written["students"].select(columns).collect(), key=repr) == sorted(want.collect(), key=repr)
