@@ -2,9 +2,11 @@
 
 A sentence that speaks of licensing is compressed twice: alone, and with a
 license's notice as raw-content zstandard dictionary.  The more it shares with
-the notice, the more the second size shrinks.  Licenses are ranked by that
-reduction, and the best ones are confirmed word by word: names and numbers of
-the notice must stand in the sentence, and few other words may differ.
+the notice, the more the second size shrinks.  The bytes saved are set against
+the notice's own compressed size, so other text in the sentence hides nothing.
+Licenses that save enough are confirmed word by word: names and numbers of the
+notice must stand together in the sentence, and few other words may differ.  A
+sentence may run over several lines and name several licenses.
 """
 
 from __future__ import annotations
@@ -37,11 +39,12 @@ NOTICES = {
 }
 CUE = r"(?i)licen[cs]e"
 MIN_REDUCTION = 0.2
-# Licenses compared word by word for one sentence, and the share of plain words that may differ.
-FINALISTS = 4
+# Share of plain words that may differ.
 MAX_DIFFERENCE = 0.8
+# Words looked at before and after the place where the notice would stand.
+WORDS_AROUND = 2
 
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s|$)|(?=\n|$))")
+_SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s|\Z)|(?=\n[ \t\r]*\n|\Z))", re.DOTALL)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -54,20 +57,36 @@ class Notice(NamedTuple):
     added: list[str]
 
 
-def differences(notice: str, sentence: str) -> tuple[list[str], list[str], bool]:
-    """Words only in the notice, words only in the sentence, and whether the sentence confirms the notice."""
-    wanted, found = _WORD.findall(notice), _WORD.findall(sentence)
-    missing, added = [], []
-    steps = SequenceMatcher(None, [w.lower() for w in wanted], [w.lower() for w in found], autojunk=False).get_opcodes()
+def differences(notice: str, found: list[str]) -> tuple[list[str], list[str], range] | None:
+    """Words only in the notice, words only in the sentence, and the place of the notice among the sentence's words.
+
+    None if the words of the sentence do not confirm the notice.
+    """
+    wanted = _WORD.findall(notice)
+    matcher = SequenceMatcher(None, [w.lower() for w in wanted], [w.lower() for w in found], autojunk=False)
+    longest = matcher.find_longest_match()
+    if not longest.size:
+        return None
+    # Only the words around the best match count: another license in the sentence is none of this one.
+    first = max(0, longest.b - longest.a - WORDS_AROUND)
+    found = found[first:longest.b - longest.a + len(wanted) + WORDS_AROUND]
+    matcher.set_seq2([w.lower() for w in found])
+    missing, added, equal = [], [], []
+    steps = matcher.get_opcodes()
     for number, (step, a, b, c, d) in enumerate(steps):
-        if step != "equal":
+        if step == "equal":
+            # A sentence that begins with other words than the notice still belongs to it from its start.
+            equal += [0 if not equal and first + c <= a else first + c, first + d]
+        else:
             missing += wanted[a:b]
             if 0 < number < len(steps) - 1:  # text before and after the notice is none of it
                 added += found[c:d]
     # The first word and "license" begin with a capital by grammar, not as names.
     names = [w for w in missing if (w[0].isupper() or w[0].isdigit()) and w != wanted[0] and w not in ("License", "Version")]
     named = [w for w in added if w[0].isdigit() or w.isupper()]
-    return missing, added, not names and not named and len(missing) + len(added) <= MAX_DIFFERENCE * len(wanted)
+    if names or named or len(missing) + len(added) > MAX_DIFFERENCE * len(wanted):
+        return None
+    return missing, added, range(equal[0], equal[-1])
 
 
 class LicenseFinder:
@@ -76,6 +95,7 @@ class LicenseFinder:
         self.plain = zstandard.ZstdCompressor(level=12, write_content_size=False)
         self.given = {name: zstandard.ZstdCompressor(level=12, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items()}
+        self.sizes = {name: len(self.plain.compress(text.encode())) for name, text in notices.items()}
         self.cue = re.compile(CUE)
 
     def find(self, text: str) -> Iterator[Notice]:
@@ -83,17 +103,22 @@ class LicenseFinder:
             sentence = match[0]
             if not self.cue.search(sentence):
                 continue
-            raw = sentence.encode("utf-8", "replace")
+            raw = " ".join(sentence.split()).encode("utf-8", "replace")
             alone = len(self.plain.compress(raw))
-            reductions = sorted(((1 - len(c.compress(raw)) / alone, name) for name, c in self.given.items()), reverse=True)
+            words = list(_WORD.finditer(sentence))
             confirmed = []
-            for reduction, name in reductions[:FINALISTS]:
-                missing, added, right = differences(self.notices[name], sentence)
-                if right and reduction >= MIN_REDUCTION:
-                    confirmed.append((len(missing) + len(added), -reduction, name, missing, added))
-            if confirmed:
-                _, reduction, name, missing, added = min(confirmed)
-                yield Notice(match.start(), match.end(), name, -reduction, missing, added)
+            for name, compressor in self.given.items():
+                reduction = (alone - len(compressor.compress(raw))) / self.sizes[name]
+                if reduction >= MIN_REDUCTION and (same := differences(self.notices[name], [w[0] for w in words])):
+                    missing, added, place = same
+                    confirmed.append((len(missing) + len(added), -reduction, name, missing, added, place))
+            taken: set[int] = set()
+            for _, reduction, name, missing, added, place in sorted(confirmed, key=lambda c: c[:3]):
+                if taken.isdisjoint(place):  # the closest notice has the words that several share
+                    taken.update(place)
+                    start = words[place.start].start()
+                    end = len(sentence) if place.stop == len(words) else words[place.stop - 1].end()
+                    yield Notice(match.start() + start, match.start() + end, name, -reduction, missing, added)
 
 
 @lru_cache(maxsize=2)

@@ -183,6 +183,16 @@ def test_licenses_are_told_apart_by_their_numbers(spark):
     assert ids == [["Apache-2.0"], [], ["GPL-2.0-only"], [], []]
 
 
+def test_licenses_are_found_in_long_wrapped_and_shared_sentences():
+    finder = licenses.LicenseFinder(licenses.NOTICES)
+    around = sentences(31, 1, 90)[:-1]
+    ids = [sorted(n.license_id for n in finder.find(t)) for t in [
+        f"{around} licensed under the Apache License, Version 2.0.", "Licensed under the Apache\nLicense, Version 2.0.",
+        "Licensed under the Apache License, Version 2.0 or the MIT License.",
+        "This work is licensed under the GNU Lesser General Public License, version 3."]]
+    assert ids == [["Apache-2.0"], ["Apache-2.0"], ["Apache-2.0", "MIT"], ["LGPL-3.0-only"]]
+
+
 def test_language_on_held_out_documents(spark, data_root):
     out = language.document_languages(spark, os.path.join(data_root, "sf0.01"))
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
