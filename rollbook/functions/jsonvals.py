@@ -80,10 +80,19 @@ def lenient_version(v: Column, name: str = "version") -> Column:
     A JSON integer gives itself, or 1 when it is 0; a fractional number
     truncates toward zero (2.7 gives 2; 0.0 gives 1); text holding an integer
     gives that integer ("0" gives 0); any other text, boolean, absent or null
-    gives 1, and so does a number too large for the column.
+    gives 1.  A number too large for the column gives 1 too; ``version_beyond_int``
+    tells such records apart.
     """
     num = typed(v, name, "double")
     as_num = F.when(num == F.lit(0.0), F.lit(1)).otherwise(F.floor(F.abs(num)) * F.signum(num)).try_cast("int")
     return (F.when(is_number(v, name), F.coalesce(as_num, F.lit(1)))
             .when(is_string(v, name), F.coalesce(integer_text(text(v, name)), F.lit(1)))
             .otherwise(F.lit(1)))
+
+
+def version_beyond_int(v: Column, name: str = "version") -> Column:
+    """True where the version is a whole number, or text holding one, that an INT column cannot take."""
+    number = typed(v, name, "double")
+    digits = F.regexp_replace(text(v, name), r"^\s+|\s+$", "")
+    value = F.when(is_number(v, name), number).when(is_string(v, name) & digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("double"))
+    return F.coalesce(~(F.floor(F.abs(value)) * F.signum(value)).between(-2147483648, 2147483647), F.lit(False))

@@ -38,7 +38,8 @@ def _columns_of(stored: DataFrame) -> list[Column]:
     return [named(c) for c in stored.columns]
 
 
-def _events(uploads: DataFrame, source: str, table_name: str | Column, id_col: str = "upload_id") -> DataFrame:
+def upload_events(uploads: DataFrame, source: str, table_name: str | Column, id_col: str = "upload_id") -> DataFrame:
+    """One table_updated event for each upload that the rows come from."""
     tn = F.lit(table_name) if isinstance(table_name, str) else table_name
     return uploads.select(F.lit(source).alias("source"), F.col(id_col).cast("long").alias("request_id"),
                           F.lit("table_updated").alias("event"), tn.alias("table_name")).distinct()
@@ -56,19 +57,27 @@ def student_records(uploads: DataFrame, now=None) -> tuple[DataFrame, DataFrame]
 
     Records lacking a non-empty roll number are dropped.  Version: a JSON
     integer gives itself or 1 for 0, a fraction truncates, text holding an
-    integer gives it, anything else gives 1.  Absent academic_status gives
+    integer gives it, anything else gives 1.  An upload is rejected whole for a
+    payload that is no JSON object, a version too large for an INT column, or a
+    time that cannot be read.  Absent academic_status gives
     REGULAR and absent is_deleted 0, while explicit nulls stay NULL.  A blank
     or absent last_updated gives ``now``.  A blank session year is derived
     from the roll number.
     """
     rows = route_records(uploads, "students")
-    rejected = rejected_uploads(rows, ~F.col("valid"), F.lit("invalid_payload"))
-    rows = drop_rejected(rows, rejected)
     v = F.col("v")
     sbrn = J.text(v, "sbrn")
     lu_text = J.text(v, "last_updated")
-    from rollbook.functions.dates import parse_client_ts
-
+    updated, updated_bad = ts_field(v, "last_updated")
+    deleted, deleted_bad = ts_field(v, "deleted_at")
+    # A record without a roll number is never written, so its other values cannot fail.
+    written = sbrn != F.lit("")
+    reason = (F.when(~F.col("valid"), F.lit("invalid_payload"))
+              .when(written & J.version_beyond_int(v), F.lit("bad_version"))
+              .when(written & (updated_bad | deleted_bad), F.lit("bad_time")))
+    rows = rows.withColumn("_reason", reason)
+    rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
+    rows = drop_rejected(rows, rejected)
     sy = J.text(v, "session_year")
     cols = {
         "sbrn": sbrn,
@@ -77,11 +86,11 @@ def student_records(uploads: DataFrame, now=None) -> tuple[DataFrame, DataFrame]
         "session_year": F.when(is_blank(sy), session_year_from_sbrn(sbrn, sy)).otherwise(sy),
         "academic_status": F.when(J.present(v, "academic_status"), J.text(v, "academic_status"))
         .otherwise(F.lit("REGULAR")),
-        "last_updated": F.when(is_blank(lu_text), now_col(now)).otherwise(parse_client_ts(lu_text)),
+        "last_updated": F.when(is_blank(lu_text), now_col(now)).otherwise(updated),
         "version": J.lenient_version(v, "version"),
         "sync_pending": F.lit(0),
         "is_deleted": F.when(J.present(v, "is_deleted"), J.typed(v, "is_deleted", "int")).otherwise(F.lit(0)),
-        "deleted_at": parse_client_ts(J.text(v, "deleted_at")),
+        "deleted_at": deleted,
         "status_locked": F.lit(0),
         "status_priority": J.typed(v, "status_priority", "int"),
     }
@@ -147,7 +156,7 @@ def sync_students(stored: DataFrame, uploads: DataFrame, now=None) -> SyncResult
     report = accepted.join(report, "upload_id", "left").select(
         "upload_id", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("kept_records", F.lit(0)).cast("long").alias("kept_records"))
-    events = _events(report.where(F.col("kept_records") > 0), "sync_uploads", "students")
+    events = upload_events(report.where(F.col("kept_records") > 0), "sync_uploads", "students")
     return SyncResult(table, rejected, report, events)
 
 
@@ -241,6 +250,22 @@ def assign_ids(new: DataFrame, id_col: str, start_after: int, order: Sequence[st
     return numbered.withColumn(id_col, (F.col("_number") + start_after).cast(new.schema[id_col].dataType)).drop("_number", "_part")
 
 
+def merge_slots(stored: DataFrame, recs: DataFrame) -> DataFrame:
+    """Stored slots after the records of ``timetable_records``; ``_base_tier`` is 1 and id NULL for new slots."""
+    recs = recs.withColumns({"id": F.lit(None).cast("long"), "sync_pending": F.lit(0)})
+    cols = [c for c in SPECS["timetable_slots"].names if c not in SLOT_KEY]
+    return fold_merge(stored, with_order(recs, 1, "upload_id", "seq"), list(SLOT_KEY), cols, rule=GE,
+                      guard=[F.col("version")], insert_only=["id", "sync_pending"])
+
+
+def with_derived_subjects(table: DataFrame, subjects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(catalogue with the subjects that the timetable names but the catalogue lacks, these subjects alone)."""
+    from rollbook.operators.timetable import derive_subjects
+
+    new_subjects = derive_subjects(table, subjects)
+    return conform(subjects, SPECS["subjects"]).unionByName(new_subjects, allowMissingColumns=True), new_subjects
+
+
 def sync_timetable(stored: DataFrame, subjects: DataFrame, uploads: DataFrame, now=None) -> SyncResult:
     """Apply timetable uploads by natural key under the ``<=`` version guard, then derive subjects.
 
@@ -248,22 +273,15 @@ def sync_timetable(stored: DataFrame, subjects: DataFrame, uploads: DataFrame, n
     stored slots never change.  Side output ``subjects``: the catalogue with
     the subjects the new timetable names but the catalogue lacks.
     """
-    from rollbook.operators.timetable import derive_subjects
-
-    spec = SPECS["timetable_slots"]
-    stored = conform(stored, spec)
+    stored = conform(stored, SPECS["timetable_slots"])
     recs, rejected = timetable_records(uploads, now)
-    recs = recs.withColumns({"id": F.lit(None).cast("long"), "sync_pending": F.lit(0)})
-    cols = [c for c in spec.names if c not in SLOT_KEY]
-    merged = fold_merge(stored, with_order(recs, 1, "upload_id", "seq"), list(SLOT_KEY), cols, rule=GE,
-                        guard=[F.col("version")], insert_only=["id", "sync_pending"])
+    merged = merge_slots(stored, recs)
     max_id = stored.agg(F.max("id")).first()[0] or 0
     fresh = assign_ids(merged.where("_base_tier = 1").select(*_columns_of(stored)), "id", max_id, SLOT_KEY)
     table = merged.where("_base_tier = 0").select(*_columns_of(stored)).unionByName(fresh)
-    new_subjects = derive_subjects(table, subjects)
-    subj = conform(subjects, SPECS["subjects"]).unionByName(new_subjects, allowMissingColumns=True)
+    subj, new_subjects = with_derived_subjects(table, subjects)
     applied = recs.select("upload_id").distinct()
-    events = _events(applied, "sync_uploads", "timetable_slots")
+    events = upload_events(applied, "sync_uploads", "timetable_slots")
     return SyncResult(table, rejected, None, events, {"subjects": subj, "derived_subjects": new_subjects})
 
 
@@ -313,13 +331,26 @@ def merge_attendance(stored: DataFrame, changes: DataFrame, touched_months_only:
     return merged.unionByName(untouched)
 
 
+def merge_attendance_months(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The same merge for whole months, as ``rollbook.sources.monthly`` keeps them.
+
+    Adds ``changed_by``, the upload that gave a row its present values, and
+    ``change``: inserted, updated or NULL.
+    """
+    merged = fold_merge(stored.drop("change"), changes.withColumn("changed_by", F.col("_upload")), list(ATT_KEY),
+                        ["subject", "attended", "last_updated", "changed_by"], rule=GT, guard=[F.col("last_updated")],
+                        insert_only=["subject"])
+    change = F.when(F.col("_base_tier") == 1, F.lit("inserted")).when(F.col("_win_tier") == 1, F.lit("updated"))
+    return merged.select(*SPECS["attendance_daily"].names, "changed_by", change.alias("change"))
+
+
 def sync_attendance(stored: DataFrame, changes: DataFrame) -> SyncResult:
     """Merge attendance change uploads; a whole upload with a NULL required value is rejected."""
     rejected = attendance_rejections(changes)
     ok = drop_rejected(changes, rejected)
     table = merge_attendance(stored, with_order(ok.select("upload_id", "seq", *SPECS["attendance_daily"].names), 1,
                                                 "upload_id", "seq"))
-    events = _events(ok.select("upload_id").distinct(), "attendance_changes", "attendance_daily")
+    events = upload_events(ok.select("upload_id").distinct(), "attendance_changes", "attendance_daily")
     return SyncResult(table, rejected, None, events)
 
 
