@@ -1,4 +1,4 @@
-"""People enrolled under several roll numbers: which numbers belong together, and moving their records to one of them."""
+"""Enrolling students, and merging people who were enrolled under several roll numbers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.feeds import json_record
-from rollbook.operators.identity import identity_clusters
+from rollbook.operators.identity import identifier_edges, identity_clusters
+from rollbook.operators.roster import session_year_from_sbrn
+from rollbook.operators.schema import conform_rows
 from rollbook.sources.scratch import saved
 from rollbook.sources.tables import SPECS
 
@@ -61,3 +63,37 @@ def merge_duplicates(students: DataFrame, registrations: DataFrame, tables: dict
     out["merged_numbers"] = retired.join(totals, "sbrn", "left").select(
         "sbrn", "kept_sbrn", F.coalesce("moved", F.lit(0)).alias("moved"), F.coalesce("dropped", F.lit(0)).alias("dropped"))
     return out
+
+
+def form_status(students: DataFrame, forms: DataFrame) -> DataFrame:
+    """The forms with ``status``: what becomes of each enrolment form.
+
+    invalid without a roll number; known if the roll number is a stored student's; held if an identifier on any of its forms also
+    belongs to another roll number; repeat if an earlier form has the same roll number; else enrolled.
+    """
+    owners = identifier_edges(students.select(*IDENTITY).unionByName(forms.select(*IDENTITY)))
+    shared = owners.groupBy("ident").agg(F.min("sbrn").alias("one"), F.max("sbrn").alias("other")).where("one <> other")
+    held = owners.join(shared, "ident", "left_semi").select("sbrn").distinct().withColumn("held", F.lit(True))
+    first = forms.groupBy("sbrn").agg(F.min(F.struct("registered_at", "registration_id")).alias("first"))
+    known = students.select("sbrn").distinct().withColumn("known", F.lit(True))
+    status = (F.when(F.col("sbrn") == "", "invalid").when(F.col("known"), "known").when(F.col("held"), "held")
+              .when(F.col("first.registration_id") != F.col("registration_id"), "repeat").otherwise("enrolled"))
+    return forms.join(known, "sbrn", "left").join(held, "sbrn", "left").join(first, "sbrn", "left")\
+        .select(*forms.columns, status.alias("status"))
+
+
+def enrol(students: DataFrame, forms: DataFrame, now=None) -> dict[str, DataFrame]:
+    """Add a student for each form that can be enrolled.
+
+    Returns the new students table, the status of every form, and a quarantine of the forms held back with the reason.  New rows
+    pass the same checks as any other row of the table; one that breaks a rule is held back too.
+    """
+    judged = form_status(students, forms)
+    new = judged.where("status = 'enrolled'").select(*IDENTITY, "name", session_year_from_sbrn(F.col("sbrn"), F.lit(None)).alias("session_year"))
+    rows, broken = conform_rows(new, SPECS["students"], now, students)
+    broken = broken.select("sbrn", "rule")
+    reason = F.when(F.col("status").isin("held", "invalid"), F.col("status"))
+    held_back = judged.join(broken, "sbrn", "left").withColumn(
+        "reason", F.coalesce(reason, F.when(F.col("status") == "enrolled", F.col("rule")))).where("reason is not null")
+    return {"students": students.unionByName(rows.select(*[c for c in students.columns if c in rows.columns]), allowMissingColumns=True),
+            "forms": judged.select("registration_id", "sbrn", "status"), "held_back": held_back.select(*forms.columns, "reason")}

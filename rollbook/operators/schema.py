@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from rollbook.operators.merge import drop_rejected, rejected_uploads
 from rollbook.sources.tables import SPECS, TableSpec, default_value
@@ -65,6 +66,19 @@ def evolve_schema(spark: SparkSession, uploads: DataFrame) -> tuple[DataFrame, D
     return out.orderBy("upload_id", "_seq", "_pos").drop("_seq", "_pos"), rejected
 
 
+def table_schemas(known: dict[str, StructType], changes: DataFrame) -> dict[str, StructType]:
+    """The schema of every table after ``changes`` from ``evolve_schema``, new columns last.
+
+    A name that differs from an earlier column only in case adds nothing, since Spark would take one for the other.
+    """
+    out = {name: StructType(list(schema.fields)) for name, schema in known.items()}
+    for _, table, column, kind, _ in changes.collect():  # one row for each column
+        schema = out.setdefault(table, StructType())
+        if column.lower() not in map(str.lower, schema.names):
+            schema.add(column, DataType.fromDDL(kind))
+    return out
+
+
 def widened(tables: dict[str, DataFrame], changes: DataFrame) -> dict[str, DataFrame]:
     """The tables with the columns that schema uploads have added to them, NULL in every stored row.
 
@@ -93,7 +107,7 @@ def backfill_columns(df: DataFrame, spec: TableSpec, now=None, skip: tuple = ("s
     return out.select(*[c for c in spec.names if c in out.columns], *[c for c in df.columns if c not in spec.names])
 
 
-def conform_rows(df: DataFrame, spec: TableSpec, now=None) -> tuple[DataFrame, DataFrame]:
+def conform_rows(df: DataFrame, spec: TableSpec, now=None, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Cast rows to a table's declared types and defaults, and split off constraint violations.
 
     Returns (valid, violations).  Values are cast with ``try_cast`` (an
@@ -102,6 +116,9 @@ def conform_rows(df: DataFrame, spec: TableSpec, now=None) -> tuple[DataFrame, D
     required column is NULL, with ``rule`` naming the first broken rule.
     For ``departments`` a name already used by an earlier row (by id) is a
     violation too, which keeps names unique.
+
+    With the ``stored`` table given, new rows must also have keys that it lacks
+    and that no other new row has.
     """
     n = now_col(now)
     cols = []
@@ -125,6 +142,13 @@ def conform_rows(df: DataFrame, spec: TableSpec, now=None) -> tuple[DataFrame, D
         rows = rows.join(first, "name", "left").select(*spec.names, "_first_id")
         cond = F.col("_first_id").isNotNull() & (F.col("id") != F.col("_first_id"))
         rule = F.when(cond, F.lit("duplicate_name")) if rule is None else rule.when(cond, F.lit("duplicate_name"))
+    if stored is not None:
+        key = list(spec.key)
+        taken = stored.select(*key).distinct().withColumn("_taken", F.lit(True))
+        often = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+        rows = rows.join(taken, key, "left").join(often, key, "left")
+        cond = F.col("_taken") | (F.col("_rows") > 1)
+        rule = F.when(cond, F.lit("duplicate_key")) if rule is None else rule.when(cond, F.lit("duplicate_key"))
     if rule is None:
         return rows, rows.limit(0).withColumn("rule", F.lit(None).cast("string"))
     tagged = rows.withColumn("rule", rule).select(*spec.names, "rule")

@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.operators import admin as AD
 from rollbook.operators import schema as SC
-from rollbook.sources.sink import commit
-from rollbook.sources.tables import SPECS, STORED_TABLES, Snapshot
+from rollbook.sources.scratch import saved
+from rollbook.sources.sink import commit, committed
+from rollbook.sources.tables import SPECS, STORED_TABLES, Snapshot, read_table
 
 
-def sync_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Columns created or added by client schema descriptions, in the order applied."""
-    return SC.evolve_schema(spark, Snapshot(spark, base_dir)("sync_uploads"))[0]
+def sync_schema(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Columns created or added by client schema descriptions, in the order applied.
+
+    The widened schema of every table is recorded in ``out_dir``; ``recorded_schemas`` reads it back for ``Snapshot``.
+    """
+    changes, rejected = SC.evolve_schema(spark, Snapshot(spark, base_dir)("sync_uploads"))
+    changes = saved(changes.coalesce(1), "schema-changes")  # as many rows as columns; one file keeps their order
+    stored = {n: read_table(spark, base_dir, n).schema for n in (*STORED_TABLES, *SC.LOG_COLUMNS)}
+    schemas = SC.table_schemas({n: spec.schema for n, spec in SPECS.items()} | stored, changes)
+    recorded = spark.createDataFrame([(n, s.json()) for n, s in schemas.items()], "table_name string, schema string")
+    commit({"schema_changes": changes, "schema_changes__rejected": rejected, "table_schemas": recorded}, out_dir)
+    return changes
+
+
+def recorded_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
+    """The schema of every table as ``sync_schema`` last recorded it under ``root``."""
+    return {r["table_name"]: StructType.fromJson(json.loads(r["schema"])) for r in committed(spark, root)["table_schemas"].collect()}
 
 
 def delete_students(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,9 +56,11 @@ def reset_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """
     t = Snapshot(spark, base_dir)
     emptied = commit({n: t(n).limit(0) for n in STORED_TABLES}, out_dir)
-    counts = [t(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_before"))
-              .join(emptied[n].agg(F.count(F.lit(1)).alias("rows_after"))) for n in STORED_TABLES]
-    return reduce(DataFrame.unionByName, counts)
+    counts = [table.agg(F.lit(n).alias("table_name"), *[(F.count(F.lit(1)) if when == state else F.lit(0).cast("long")).alias(when)
+                                                        for when in ("rows_before", "rows_after")])
+              for n in STORED_TABLES for state, table in (("rows_before", t(n)), ("rows_after", emptied[n]))]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
 
 
 def migrate_legacy_students(spark: SparkSession, base_dir: str, now=None, out_dir: str | None = None) -> DataFrame:

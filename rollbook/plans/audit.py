@@ -11,6 +11,9 @@ from rollbook.operators import audit as AU
 from rollbook.operators import reports as R
 from rollbook.operators import sync as S
 from rollbook.operators import timetable as TT
+from rollbook.session import scratch_dir
+from rollbook.sources.events import append_events
+from rollbook.sources.sink import commit
 from rollbook.sources.tables import STORED_TABLES, Snapshot
 
 
@@ -18,9 +21,12 @@ def upload_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return AU.upload_audit(Snapshot(spark, base_dir)("sync_uploads"))
 
 
-def table_update_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def table_update_events(spark: SparkSession, base_dir: str, events_dir: str | None = None) -> DataFrame:
     """Events of every committed write: attendance uploads, saved sheets, timetable,
-    student uploads that kept a record, and generic uploads."""
+    student uploads that kept a record, and generic uploads.
+
+    They are added to the event table in ``events_dir``, which
+    ``rollbook.sources.events.event_stream`` follows."""
     from rollbook.operators.generic import upload_summary
     from rollbook.plans.attendance import mark_attendance_result
 
@@ -30,7 +36,7 @@ def table_update_events(spark: SparkSession, base_dir: str) -> DataFrame:
     tt = S.sync_timetable(t("timetable_slots"), t("subjects"), t("sync_uploads"))
     st = S.sync_students(t("students"), t("sync_uploads"))
     uni = upload_summary(t("sync_uploads")).where(F.col("status") == "applied").select("upload_id", "table_name")
-    return AU.table_update_events(att, sheets, tt, st, uni)
+    return append_events(AU.table_update_events(att, sheets, tt, st, uni), events_dir or f"{scratch_dir(spark, 'events')}/events")
 
 
 def rejected_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +101,10 @@ def validate_tables_result(spark: SparkSession, base_dir: str) -> tuple[DataFram
     return R.validate_tables({n: t(n) for n in STORED_TABLES})
 
 
-def validate_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_tables_result(spark, base_dir)[0]
+def validate_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Violations per table and rule, written together with a quarantine of the violating rows."""
+    counts, quarantine = validate_tables_result(spark, base_dir)
+    return commit({"violations": counts, "quarantine": quarantine}, out_dir)["violations"]
 
 
 def faculty_timetable_clashes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def merge_duplicate_students(spark: SparkSession, base_dir: str, out_dir: str |
     return commit(merged, out_dir)["merged_numbers"]
 
 
+def enrol_students(spark: SparkSession, base_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
+    """What became of every enrolment form, once the students table is written with the new students."""
+    enrolled = enrolment.enrol(Snapshot(spark, base_dir)("students"), read_table(spark, base_dir, "student_registrations"), now)
+    return commit(enrolled, out_dir)["forms"]
+
+
 def missed_feed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attendance rows that a desktop pulling the feed every day never receives."""
     t = Snapshot(spark, base_dir)

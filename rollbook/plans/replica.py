@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import feeds as FD
@@ -29,10 +29,10 @@ def refresh_replica(spark: SparkSession, base_dir: str, replica: DataFrame, curs
 
 
 def sync_round_trip_students(spark: SparkSession, base_dir: str, now=None, since=None,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, report: Observation | None = None) -> DataFrame:
     """Push the student uploads, then pull what changed after ``since`` from the new table."""
     t = Snapshot(spark, base_dir)
     table = commit_result(S.sync_students(t("students"), t("sync_uploads"), now), "students", out_dir)["students"]
-    pulled = FD.feed(table, since, FD.STUDENT_FEED_COLUMNS)
+    pulled = FD.feed(table, since, FD.STUDENT_FEED_COLUMNS, report)
     return pulled.select("sbrn", "name", "department", "semester", "section", "session_year", "academic_status",
                          "last_updated", "version", "is_deleted", "deleted_at")

@@ -168,11 +168,19 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 class Snapshot:
-    """The stored tables of one folder; calling it with a name reads that table."""
+    """The stored tables of one folder; calling it with a name reads that table.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``schemas`` are recorded table schemas.  A table is read under its recorded
+    schema, so files written before a column was added give NULL for it.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.schemas = schemas or {}
 
     def __call__(self, name: str) -> DataFrame:
+        if name in self.schemas:
+            rows = self.spark.read.schema(self.schemas[name]).parquet(table_path(self.base_dir, name))
+            return conform(rows, SPECS[name]) if name in SPECS else rows
         return read_stored(self.spark, self.base_dir, name)

@@ -170,6 +170,12 @@ def student_version(p):
     return 1
 
 
+def student_value_fails(p):
+    """A version that an INT column cannot take, or a time that cannot be read."""
+    times = [as_text(p.get(c)) for c in ("last_updated", "deleted_at")]
+    return not -2**31 <= student_version(p) < 2**31 or any(not blank(t) and parse_ts(t) is None for t in times)
+
+
 def normalise_student(p, now):
     sbrn = as_text(p.get("sbrn"))
     rec = {c: as_text(p.get(c)) for c in STUDENT_TEXT}
@@ -199,12 +205,10 @@ def replay_students(stored, uploads, now):
         payloads = [loads(r["payload"]) for r in rows]
         if any(p is None for p in payloads):
             continue
-        recs = []
-        for p in payloads:
-            s = p.get("sbrn")
-            if s is None or s == "":
-                continue
-            recs.append(normalise_student(p, now))
+        written = [p for p in payloads if p.get("sbrn") not in (None, "")]
+        if any(student_value_fails(p) for p in written):
+            continue
+        recs = [normalise_student(p, now) for p in written]
         before = {r["sbrn"]: (table[r["sbrn"]]["version"] if r["sbrn"] in table else None) for r in recs}
         kept = [r for r in recs if r["version"] >= (before[r["sbrn"]] or 0)]
         report[u] = len(kept)

@@ -231,3 +231,12 @@ def test_conform_rows_casts_defaults_and_violations(spark):
     assert [(r["id"], r["rule"]) for r in bad.collect()] == [(2, "duplicate_name")]
     assert ok.schema["last_updated"].dataType.typeName() == "timestamp_ntz"
     assert ok.collect()[0]["last_updated"] == dt.datetime(2024, 12, 1)
+
+
+def test_student_uploads_with_unusable_versions_or_times_are_rejected(spark):
+    ok = {"sbrn": "a", "version": 2, "last_updated": "2024-09-01T10:00:00"}
+    bad = [{**ok, "version": 3_000_000_000}, {**ok, "version": "3000000000"}, {**ok, "version": -3e9}, {**ok, "last_updated": "soon"}, {**ok, "deleted_at": "soon"}]
+    fine = [{**ok, "version": "junk"}, {**ok, "last_updated": " ", "deleted_at": ""}, {**ok, "sbrn": "", "version": 3_000_000_000}]
+    sent = uploads(spark, [("students", "students", [ok, r]) for r in bad + fine])
+    rejected = S.sync_students(table(spark, "students", []), sent).rejected
+    assert sorted(map(tuple, rejected.collect())) == [(1, "bad_version"), (2, "bad_version"), (3, "bad_version"), (4, "bad_time"), (5, "bad_time")]

@@ -1,6 +1,5 @@
 """Duplicate enrolments and activities, against plain Python on the sample tables and on made-up rows."""
 
-import json
 import os
 import tempfile
 from collections import defaultdict
@@ -8,10 +7,11 @@ from collections import defaultdict
 import pytest
 
 from rollbook.operators import enrolment, records
+from rollbook.operators.schema import conform_rows
 from rollbook.plans import records as jobs
 from rollbook.sources.sink import committed
 from rollbook.sources.tables import SPECS, read_table
-from tests.edge_inputs import uploads
+from tests.edge_inputs import table, uploads
 
 
 def kept_numbers(people):
@@ -75,3 +75,36 @@ def test_activities_take_defaults_and_reject_whole_uploads(spark):
     assert sorted(r["upload_id"] for r in rejected.collect()) == [3, 4, 5]
     totals = {(r.sbrn, r.semester): tuple(r)[2:] for r in records.activity_totals(activities).collect()}
     assert totals["a", "S1"][:2] == (3, 3.5) and totals["b", None] == (1, 1.0, None, None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_enrolment_equals_judging_forms_one_by_one(spark, data_root, scale):
+    base, root = os.path.join(data_root, scale), tempfile.mkdtemp(prefix="run-enrol-")
+    got = {r["registration_id"]: r["status"] for r in jobs.enrol_students(spark, base, out_dir=root).collect()}
+    students = [r.asDict() for r in read_table(spark, base, "students").collect()]
+    forms = [r.asDict() for r in read_table(spark, base, "student_registrations").collect()]
+    owners = defaultdict(set)
+    idents = lambda p: {x for x in (("s", (p["sync_id"] or "").strip(" ").lower()), ("m", "".join(c for c in p["mobile_no"] or "" if c in "0123456789"))) if x[1]}
+    for p in students + forms:
+        for ident in idents(p):
+            owners[ident].add(p["sbrn"])
+    shared = {f["sbrn"] for f in forms if any(len(owners[i]) > 1 for i in idents(f))}
+    stored, seen, want = {s["sbrn"] for s in students}, set(), {}
+    for f in sorted(forms, key=lambda f: (f["registered_at"], f["registration_id"])):
+        s = f["sbrn"]
+        want[f["registration_id"]] = ("invalid" if s == "" else "known" if s in stored else "held" if s in shared else "repeat" if s in seen else "enrolled")
+        seen.add(s)
+    assert got == want
+    written = committed(spark, root)
+    new = [r for r in written["students"].collect() if r["sbrn"] not in stored]
+    assert len(new) == sum(s == "enrolled" for s in want.values()) and written["students"].count() == len(students) + len(new)
+    assert all((r["academic_status"], r["version"], r["status_locked"], r["department"]) == ("REGULAR", 1, 0, None) for r in new)
+    assert written["held_back"].count() == sum(s in ("held", "invalid") for s in want.values())
+
+
+def test_new_rows_must_have_keys_of_their_own(spark):
+    stored = table(spark, "students", [{"sbrn": "a"}])
+    new = spark.createDataFrame([("a",), ("b",), ("c",), ("c",), (None,)], "sbrn string")
+    valid, broken = conform_rows(new, SPECS["students"], stored=stored)
+    assert [r["sbrn"] for r in valid.collect()] == ["b"]
+    assert sorted((r["sbrn"] or "", r["rule"]) for r in broken.collect()) == [("", "null_sbrn"), ("a", "duplicate_key"), ("c", "duplicate_key"), ("c", "duplicate_key")]

@@ -3,11 +3,15 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from rollbook.operators import feeds as FD
-from rollbook.plans import admin, feeds, sync
+from rollbook.operators.reports import repeated_keys
+from rollbook.plans import admin, audit, feeds, sync
 from rollbook.sources import sink
-from rollbook.sources.tables import STORED_TABLES
+from rollbook.sources.events import EVENT_SCHEMA, append_events, event_stream
+from rollbook.sources.tables import STORED_TABLES, Snapshot
 from tests.edge_inputs import table
 
 
@@ -78,12 +82,57 @@ def test_reset_tables_are_written_empty(spark, sf001):
 
 def test_students_feed_reports_count_and_cursor_and_writes_json_lines(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-feed-")
-    rows = feeds.students_feed(spark, sf001, None, root).collect()
+    report = Observation("students")
+    rows = feeds.students_feed(spark, sf001, None, root, report).collect()
+    assert report.get == {"count": len(rows), "latest_sync": max(r["last_updated"] for r in rows if r["last_updated"])}
     lines = [json.loads(r[0]) for r in spark.read.text(f"{root}/records").collect()]
     assert sorted(x["sbrn"] for x in lines) == sorted(r["sbrn"] for r in rows)
     assert list(lines[0]) == FD.STUDENT_FEED_COLUMNS
 
 
+@pytest.mark.parametrize("name", ["faculty_feed", "timetable_feed", "attendance_feed", "table_feed"])
+def test_feeds_report_count_and_cursor(spark, sf001, name):
+    report = Observation(name)
+    rows = getattr(feeds, name)(spark, sf001, since="2024-09-01", report=report).collect()
+    assert report.get == {"count": len(rows), "latest_sync": max((r["last_updated"] for r in rows), default=None)}
+
+
+def test_events_are_added_once_and_can_be_followed(spark):
+    folder = tempfile.mkdtemp(prefix="run-events-") + "/events"
+    first = spark.createDataFrame([("sync_uploads", 1, "table_updated", "students")] * 2, EVENT_SCHEMA)
+    more = spark.createDataFrame([("sync_uploads", 1, "table_updated", "rooms"), ("sync_uploads", 2, "table_updated", "students")], EVENT_SCHEMA)
+    assert append_events(first, folder).count() == 1
+    assert append_events(first.unionByName(more), folder).count() == 3
+    assert append_events(more, folder).count() == 3
+    query = event_stream(spark, folder).writeStream.format("memory").queryName("followed_events").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("followed_events").count() == 3
+
+
+def test_recorded_schemas_read_old_files(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-schemas-")
+    changes = admin.sync_schema(spark, sf001, root).collect()
+    schemas = admin.recorded_schemas(spark, root)
+    assert changes and all(r["column_name"].lower() in map(str.lower, schemas[r["table_name"]].names) for r in changes)
+    schemas["faculty"].add("office", "string")
+    rows = Snapshot(spark, sf001, schemas)("faculty")
+    assert rows.columns[-1] == "office" and rows.where("office is not null").count() == 0
+    assert rows.drop("office").exceptAll(Snapshot(spark, sf001)("faculty")).count() == 0 < rows.count()
+
+
+def test_quarantine_holds_every_violation(spark, data_root):
+    for scale in ("sf0.001", "odd"):
+        counts, quarantine = audit.validate_tables_result(spark, f"{data_root}/{scale}")
+        held = {tuple(r)[:3]: r["n"] for r in quarantine.groupBy("table_name", "rule", "key_name").agg(F.sum("copies").alias("n")).collect()}
+        assert held == {tuple(r)[:3]: r["violations"] for r in counts.collect() if r["violations"]}
+
+
+def test_repeated_keys_leave_out_the_first_row(spark):
+    rows = table(spark, "holidays", [{"date": dt.date(2024, 8, 15), "description": d} for d in ("a", "a", "b", None)] + [{"description": "x"}] * 2)
+    found = {json.loads(r["record"])["description"]: r["copies"] for r in repeated_keys(rows, "holidays", ("date",)).collect()}
+    assert found == {"a": 1, "b": 1, None: 1, "x": 1} or found == {"a": 2, "b": 1, "x": 1}
+
+
 def test_all_tables_feed_counts_and_cursors(spark, sf001):
     from pyspark.sql import functions as F
 
