@@ -20,6 +20,7 @@ from rollbook.functions.text import is_blank
 from rollbook.operators.merge import GE, GT, LAST, drop_rejected, fold_merge, rejected_uploads, with_order
 from rollbook.operators.roster import session_year_from_sbrn
 from rollbook.operators.scan import prefix_count, prefix_max, range_split
+from rollbook.sources.scratch import saved
 from rollbook.sources.tables import SPECS, conform, named
 from rollbook.sources.uploads import double_field, int_field, long_field, now_col, route_records, ts_field
 
@@ -45,6 +46,17 @@ def upload_events(uploads: DataFrame, source: str, table_name: str | Column, id_
                           F.lit("table_updated").alias("event"), tn.alias("table_name")).distinct()
 
 
+def accepted_records(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records of accepted uploads, rejected uploads) of parsed records with the reason ``_reason`` to reject them, if any.
+
+    A job reads its records several times: for the table, the rejections, the report and the events.  They are written once as
+    parsed, so the payloads are parsed once.
+    """
+    rows = saved(rows, "parsed-records")
+    rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
+    return drop_rejected(rows, rejected), rejected
+
+
 # ---------------------------------------------------------------- students
 
 STUDENT_TEXT = ("name", "department", "semester", "section", "mobile_no", "father_name", "district", "photo",
@@ -75,9 +87,6 @@ def student_records(uploads: DataFrame, now=None) -> tuple[DataFrame, DataFrame]
     reason = (F.when(~F.col("valid"), F.lit("invalid_payload"))
               .when(written & J.version_beyond_int(v), F.lit("bad_version"))
               .when(written & (updated_bad | deleted_bad), F.lit("bad_time")))
-    rows = rows.withColumn("_reason", reason)
-    rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
-    rows = drop_rejected(rows, rejected)
     sy = J.text(v, "session_year")
     cols = {
         "sbrn": sbrn,
@@ -94,8 +103,7 @@ def student_records(uploads: DataFrame, now=None) -> tuple[DataFrame, DataFrame]
         "status_locked": F.lit(0),
         "status_priority": J.typed(v, "status_priority", "int"),
     }
-    recs = rows.select("upload_id", "seq", "client_id", "received_at",
-                       *[c.alias(n) for n, c in cols.items()])
+    recs, rejected = accepted_records(rows.select("upload_id", "seq", reason.alias("_reason"), *[c.alias(n) for n, c in cols.items()]))
     recs = recs.where(F.col("sbrn").isNotNull() & (F.col("sbrn") != F.lit("")))
     return conform(recs, SPECS["students"]).select("upload_id", "seq", *SPECS["students"].names), rejected
 
@@ -188,11 +196,10 @@ def sync_faculty(stored: DataFrame, uploads: DataFrame) -> SyncResult:
               .when(ver_bad, F.lit("bad_version"))
               .when(lu_bad, F.lit("bad_last_updated"))
               .when(isd_bad, F.lit("bad_is_deleted")))
-    rows = rows.withColumn("_reason", reason)
-    rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
-    ok = drop_rejected(rows, rejected)
-    recs = ok.select("upload_id", "seq", *[J.text(v, c).alias(c) for c in FACULTY_FIELDS[:6]],
-                     lu.alias("last_updated"), ver.alias("version"), isd.alias("is_deleted"))
+    recs, rejected = accepted_records(rows.select(
+        "upload_id", "seq", reason.alias("_reason"), *[J.text(v, c).alias(c) for c in FACULTY_FIELDS[:6]],
+        lu.alias("last_updated"), ver.alias("version"), isd.alias("is_deleted")))
+    recs = recs.drop("_reason")
     cols = [c for c in spec.names if c != "faculty_id"]
     stored = conform(stored, spec)
     merged = fold_merge(stored, with_order(recs, 1, "upload_id", "seq"), ["faculty_id"], cols, rule=GE,
@@ -227,17 +234,14 @@ def timetable_records(uploads: DataFrame, now=None) -> tuple[DataFrame, DataFram
     key_null = key_null | pno.isNull()
     reason = (F.when(~F.col("valid"), F.lit("invalid_payload"))
               .when(key_null, F.lit("null_key")))
-    rows = rows.withColumn("_reason", reason)
-    rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
-    ok = drop_rejected(rows, rejected)
-    recs = ok.select(
-        "upload_id", "seq",
+    recs, rejected = accepted_records(rows.select(
+        "upload_id", "seq", reason.alias("_reason"),
         *[J.text(v, c).alias(c) for c in ("department", "semester", "section", "day")],
         pno.alias("period_no"), plen.alias("period_len"),
         *[J.text(v, c).alias(c) for c in ("type", "subject_id", "faculty_id", "room")],
         F.when(is_blank(lu_text), now_col(now)).otherwise(lu).alias("last_updated"),
-        F.when(J.present(v, "version"), ver).otherwise(F.lit(1)).alias("version"))
-    return recs, rejected
+        F.when(J.present(v, "version"), ver).otherwise(F.lit(1)).alias("version")))
+    return recs.drop("_reason"), rejected
 
 
 def assign_ids(new: DataFrame, id_col: str, start_after: int, order: Sequence[str]) -> DataFrame:
@@ -416,8 +420,8 @@ def sync_result_subjects(stored: DataFrame, uploads: DataFrame) -> SyncResult:
     """
     rows = _result_rows(route_records(uploads, "result_subjects"), SUBJECT_RESULT_KEY,
                         ("marks_obtained", "max_marks"), ("grade", "status"), clean=True)
-    rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
-    recs = drop_rejected(rows, rejected).withColumn("version", F.lit(None).cast("int"))
+    recs, rejected = accepted_records(rows)
+    recs = recs.withColumn("version", F.lit(None).cast("int"))
     table = _upsert_results(stored, recs, "result_subjects", SUBJECT_RESULT_KEY,
                             ["marks_obtained", "max_marks", "grade", "status", "last_updated"], [])
     return SyncResult(table, rejected)
@@ -430,8 +434,8 @@ def sync_results_semester(stored: DataFrame, uploads: DataFrame) -> SyncResult:
     """
     rows = _result_rows(route_records(uploads, "results_semester"), SEMESTER_RESULT_KEY,
                         ("total_marks", "percentage", "sgpa"), ("result_status",), clean=True, extra_ts=("created_at",))
-    rejected = rejected_uploads(rows, F.col("_reason").isNotNull(), F.col("_reason"))
-    recs = drop_rejected(rows, rejected).withColumn("version", F.lit(None).cast("int"))
+    recs, rejected = accepted_records(rows)
+    recs = recs.withColumn("version", F.lit(None).cast("int"))
     table = _upsert_results(stored, recs, "results_semester", SEMESTER_RESULT_KEY,
                             ["total_marks", "percentage", "result_status", "sgpa", "last_updated"], [])
     return SyncResult(table, rejected)
@@ -450,8 +454,10 @@ def sync_multi_table(stored_semester: DataFrame, stored_subjects: DataFrame, upl
     sem_rows = _result_rows(rows.where(F.col("table_name") == "results_semester"), SEMESTER_RESULT_KEY,
                             ("total_marks", "percentage", "sgpa"), ("result_status",), clean=False,
                             extra_ts=("created_at",))
+    sem_rows = saved(sem_rows, "parsed-records")
     sub_rows = _result_rows(rows.where(F.col("table_name") == "result_subjects"), SUBJECT_RESULT_KEY,
                             ("marks_obtained", "max_marks"), ("grade", "status"), clean=False)
+    sub_rows = saved(sub_rows, "parsed-records")
     invalid_other = rows.where(~F.col("table_name").isin("results_semester", "result_subjects") & ~F.col("valid"))
     bad = (sem_rows.select("upload_id", "seq", "_reason").unionByName(sub_rows.select("upload_id", "seq", "_reason"))
            .unionByName(invalid_other.select("upload_id", "seq", F.lit("invalid_payload").alias("_reason"))))
