@@ -190,3 +190,39 @@ def duplicate_entries(sheets: DataFrame) -> DataFrame:
     return g.where(F.col("entries") > 1).select(
         "sheet_id", "sbrn", F.col("entries").cast("int").alias("entries"),
         (F.col("_vals") > 1).alias("conflicting"), F.col("_first.present").alias("kept"))
+
+
+def source_conflicts(classified: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Students whom a saved sheet and an accepted upload record differently for the same class.
+
+    A class is a student's semester, subject and date, whatever the section.  The latest sheet speaks for the sheets, in it the
+    student's first entry; the newest row speaks for the uploads.
+    """
+    def of_class(semester: str, subject: str, date: str) -> list[Column]:
+        return ["sbrn", fold_trim(semester).alias("semester"), fold_trim(subject).alias("subject_id"), F.col(date).alias("class_date")]
+
+    key = ["sbrn", "semester", "subject_id", "class_date"]
+    entries = sheet_entries(classified.where("status = 'saved'").select("sheet_id", "semester", "subject", "_date", "attendance"))
+    marked = entries.select(*of_class("semester", "subject", "_date"), F.struct(
+        F.col("sheet_id"), -F.col("position"), F.when(F.col("present"), 1).otherwise(0).alias("attended")).alias("sheet"))
+    sent = accepted.select(*of_class("semester", "subject_id", "class_date"), F.struct(
+        "last_updated", (-F.col("upload_id")).alias("upload"), -F.col("seq"), "attended").alias("row"))
+    both = marked.groupBy(*key).agg(F.max("sheet").alias("sheet")).join(sent.groupBy(*key).agg(F.max("row").alias("row")), key)
+    return both.where("sheet.attended <> row.attended").select(
+        *key, "sheet.sheet_id", F.col("sheet.attended").alias("sheet_attended"), (-F.col("row.upload")).alias("upload_id"),
+        F.col("row.attended").alias("upload_attended"))
+
+
+def term_report(attendance: DataFrame, students: DataFrame) -> DataFrame:
+    """Classes held, marked and attended for each student and subject.
+
+    A class was held on every day on which anyone of the student's department and section has a row for the subject.
+    """
+    own = students.select("sbrn", *[fold_trim(F.coalesce(c, F.lit(""))).alias(f"_{c}") for c in ("department", "section")])
+    subject = ["_department", "_section", "semester", "subject_id"]
+    days = (attendance.select("sbrn", fold_trim("semester").alias("semester"), fold_trim("subject_id").alias("subject_id"), "class_date", "attended")
+            .join(own, "sbrn").groupBy("sbrn", *subject, "class_date").agg(F.max(F.when(F.col("attended") == 1, 1).otherwise(0)).alias("attended")))
+    held = days.select(*subject, "class_date").distinct().groupBy(*subject).agg(F.count(F.lit(1)).alias("held"))
+    per_student = days.groupBy("sbrn", *subject).agg(F.count(F.lit(1)).alias("marked"), F.sum("attended").alias("attended"))
+    return per_student.join(held, subject).select("sbrn", "semester", "subject_id", "held", "marked", F.col("attended").cast("long").alias("attended"),
+                                                  (F.col("attended") / F.col("held")).alias("rate"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators import admin as AD
+from rollbook.operators import erasure as ER
 from rollbook.operators import schema as SC
 from rollbook.sources.scratch import saved
 from rollbook.sources.sink import commit, committed
@@ -42,6 +43,12 @@ def delete_students(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return commit({"students": left, "delete_requests": outcomes}, out_dir)["delete_requests"]
 
 
+def erase_students(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows erased from each table and log for every student whose deletion was requested, once all of them are written."""
+    tables = {n: read_table(spark, base_dir, n) for n in (*ER.BY_ROLL_NUMBER, "attendance_sheets", "sync_uploads")}
+    return commit(ER.erase(tables, saved(ER.requested(tables["sync_uploads"]), "erased-students")), out_dir)["erased"]
+
+
 def reset_timetable(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The timetable left after the desktop reset requests, as written."""
     t = Snapshot(spark, base_dir)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import attendance as A
 from rollbook.operators import sync as S
-from rollbook.sources.sink import commit_result
+from rollbook.operators.merge import drop_rejected
+from rollbook.sources.sink import commit, commit_result
 from rollbook.sources.tables import Snapshot
 
 
@@ -34,6 +35,25 @@ def mark_attendance(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return commit_result(mark_attendance_result(spark, base_dir), "attendance_sheets", out_dir)["attendance_sheets"]
 
 
+def attendance_source_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students whom a marked sheet and a desktop upload record differently for the same class."""
+    t = Snapshot(spark, base_dir)
+    classified = A.classify_sheets(t("attendance_sheets"), t("timetable_slots"), t("semester_dates"), t("holidays"))
+    changes = t("attendance_changes")
+    return A.source_conflicts(classified, drop_rejected(changes, S.attendance_rejections(changes)))
+
+
+def term_attendance_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final attendance per student and subject, once every upload and then every marked sheet is merged and written."""
+    t = Snapshot(spark, base_dir)
+    uploads = S.sync_attendance(t("attendance_daily"), t("attendance_changes"))
+    classified = A.classify_sheets(t("attendance_sheets"), t("timetable_slots"), t("semester_dates"), t("holidays"))
+    final = S.merge_attendance(uploads.table, A.saved_entry_rows(classified))
+    refused = classified.where("status <> 'saved'").select("sheet_id", F.col("status").alias("reason"))
+    written = commit({"attendance_daily": final, "rejected_uploads": uploads.rejected, "refused_sheets": refused}, out_dir)
+    return A.term_report(written["attendance_daily"], t("students"))
+
+
 def student_attendance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.attendance_summary(Snapshot(spark, base_dir)("attendance_daily"))
 

@@ -1,17 +1,21 @@
 """Duplicate enrolments and activities, against plain Python on the sample tables and on made-up rows."""
 
+import datetime as dt
 import os
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from rollbook.operators import enrolment, records
+from rollbook.operators import enrolment, erasure, records
+from rollbook.operators.attendance import source_conflicts, term_report
 from rollbook.operators.schema import conform_rows
+from rollbook.plans import admin
 from rollbook.plans import records as jobs
 from rollbook.sources.sink import committed
 from rollbook.sources.tables import SPECS, read_table
 from tests.edge_inputs import table, uploads
+from tests.sequential_replay import loads
 
 
 def kept_numbers(people):
@@ -108,3 +112,61 @@ def test_new_rows_must_have_keys_of_their_own(spark):
     valid, broken = conform_rows(new, SPECS["students"], stored=stored)
     assert [r["sbrn"] for r in valid.collect()] == ["b"]
     assert sorted((r["sbrn"] or "", r["rule"]) for r in broken.collect()) == [("", "null_sbrn"), ("a", "duplicate_key"), ("c", "duplicate_key"), ("c", "duplicate_key")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_erased_students_leave_no_trace(spark, data_root, scale):
+    base, root = os.path.join(data_root, scale), tempfile.mkdtemp(prefix="run-erase-")
+    counts = {(r["sbrn"], r["table_name"]): r["removed"] for r in admin.erase_students(spark, base, root).collect()}
+    written, gone = committed(spark, root), {s for s, _ in counts}
+    names = (*erasure.BY_ROLL_NUMBER, "attendance_sheets", "sync_uploads")
+    assert set(counts) == {(s, n) for s in gone for n in names}
+
+    def people(name, row):
+        """Roll numbers that a stored row tells something about."""
+        if name == "attendance_sheets":
+            return [e["sbrn"] for e in row["attendance"]]
+        if name == "sync_uploads":
+            payload = None if row["route"] == "delete_student" else loads(row["payload"])
+            return [] if payload is None else [payload.get("sbrn")]
+        return [row["sbrn"]]
+
+    for name in names:
+        before, after = read_table(spark, base, name).collect(), written[name].collect()
+        found = Counter(s for row in before for s in people(name, row) if s in gone)
+        assert {s: n for (s, t), n in counts.items() if t == name and n} == found
+        assert not any(s in gone for row in after for s in people(name, row))
+        assert len(after) == len(before) - (0 if name == "attendance_sheets" else sum(found.values()))
+
+
+def test_a_requested_student_is_erased_from_lists_and_uploads(spark):
+    sent = uploads(spark, [("delete_student", "students", [{"sbrn": "a"}, "oops"]), ("students", "students", [{"sbrn": "a"}, {"sbrn": "b"}]), ("universal", "rooms", ["[1]"])])
+    sheets = spark.createDataFrame([(1, [("a", True), ("b", True), ("a", False)]), (2, [("a", True)]), (3, [])], "sheet_id long, attendance array<struct<sbrn string, present boolean>>")
+    people = spark.createDataFrame([("a", "x"), ("A", "x"), (None, "x")], "sbrn string, name string")
+    gone = erasure.requested(sent)
+    tables = erasure.erase({**dict.fromkeys(erasure.BY_ROLL_NUMBER, people), "attendance_sheets": sheets, "sync_uploads": sent}, gone)
+    assert {r.table_name: r.removed for r in tables["erased"].collect()} == {**dict.fromkeys(erasure.BY_ROLL_NUMBER, 1), "attendance_sheets": 3, "sync_uploads": 1}
+    assert {r.sheet_id: [e.sbrn for e in r.attendance] for r in tables["attendance_sheets"].collect()} == {1: ["b"], 2: [], 3: []}
+    assert sorted(r.payload for r in tables["sync_uploads"].collect()) == ['[1]', 'oops', '{"sbrn": "a"}', '{"sbrn": "b"}']
+
+
+def test_sheets_and_uploads_that_disagree(spark):
+    day, t = dt.date(2024, 9, 2), dt.datetime(2024, 9, 3)
+    sheets = spark.createDataFrame([
+        (1, "saved", "S1", "cs1", day, [("a", True), ("b", True), ("c", True)]), (2, "saved", "S1", " CS1", day, [("a", False), ("a", True), ("d", None)]),
+        (3, "holiday", "S1", "CS1", day, [("c", False)])],
+        "sheet_id long, status string, semester string, subject string, _date date, attendance array<struct<sbrn string, present boolean>>")
+    rows = [(5, 0, "a", 1, t), (6, 0, "a", 0, t), (7, 0, "a", 0, None), (5, 1, "b", 1, t), (5, 2, "c", 0, None), (4, 0, "d", 0, t)]
+    sent = spark.createDataFrame([(u, q, s, "s1", "CS1 ", day, a, lu) for u, q, s, a, lu in rows],
+                                 "upload_id long, seq int, sbrn string, semester string, subject_id string, class_date date, attended int, last_updated timestamp_ntz")
+    found = sorted(tuple(r) for r in source_conflicts(sheets, sent).collect())
+    assert found == [("a", "s1", "cs1", day, 2, 0, 5, 1), ("c", "s1", "cs1", day, 1, 1, 5, 0)]
+
+
+def test_term_report_counts_days_of_the_class(spark):
+    days = [dt.date(2024, 9, d) for d in (2, 3, 4)]
+    people = table(spark, "students", [{"sbrn": s, "department": d, "section": c} for s, d, c in (("a", "CSE", "A"), ("b", " cse", "a "), ("c", None, "A"))])
+    rows = [("a", "X", 0, 1), ("a", "x ", 0, 0), ("a", "X", 1, 0), ("b", "X", 2, 1), ("c", "X", 2, 1), ("unknown", "X", 1, 1)]
+    att = table(spark, "attendance_daily", [{"sbrn": s, "subject_id": x, "semester": "S1", "section": "all", "class_date": days[d], "attended": a} for s, x, d, a in rows])
+    assert sorted(tuple(r) for r in term_report(att, people).collect()) == [
+        ("a", "s1", "x", 3, 2, 1, 1 / 3), ("b", "s1", "x", 3, 1, 1, 1 / 3), ("c", "s1", "x", 1, 1, 1, 1.0)]
