@@ -174,14 +174,13 @@ FACULTY_FIELDS = ("faculty_id", "name", "department", "mobile", "email", "design
                   "is_deleted")
 
 
-def sync_faculty(stored: DataFrame, uploads: DataFrame) -> SyncResult:
-    """Apply faculty uploads; a record replaces the row when stored version <= record version.
+def faculty_records(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of faculty uploads, and rejected uploads.
 
     Every record must carry all nine fields (null allowed); an upload with an
     invalid payload, a missing field, or a version or last_updated that does
     not parse is rejected whole.
     """
-    spec = SPECS["faculty"]
     rows = route_records(uploads, "faculty")
     v = F.col("v")
     lu, lu_bad = ts_field(v, "last_updated")
@@ -199,7 +198,13 @@ def sync_faculty(stored: DataFrame, uploads: DataFrame) -> SyncResult:
     recs, rejected = accepted_records(rows.select(
         "upload_id", "seq", reason.alias("_reason"), *[J.text(v, c).alias(c) for c in FACULTY_FIELDS[:6]],
         lu.alias("last_updated"), ver.alias("version"), isd.alias("is_deleted")))
-    recs = recs.drop("_reason")
+    return recs.drop("_reason"), rejected
+
+
+def sync_faculty(stored: DataFrame, uploads: DataFrame) -> SyncResult:
+    """Apply faculty uploads; a record replaces the row when stored version <= record version."""
+    spec = SPECS["faculty"]
+    recs, rejected = faculty_records(uploads)
     cols = [c for c in spec.names if c != "faculty_id"]
     stored = conform(stored, spec)
     merged = fold_merge(stored, with_order(recs, 1, "upload_id", "seq"), ["faculty_id"], cols, rule=GE,
@@ -413,18 +418,33 @@ def _upsert_results(stored: DataFrame, recs: DataFrame, table: str, key: tuple,
     return merged.select(*_columns_of(stored))
 
 
+SUBJECT_RESULT_VALUES = ("marks_obtained", "max_marks", "grade", "status", "last_updated")
+SEMESTER_RESULT_VALUES = ("total_marks", "percentage", "result_status", "sgpa", "last_updated")
+
+
+def subject_result_records(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of subject result uploads with marks cleaned to numbers or NULL, and rejected uploads."""
+    rows = _result_rows(route_records(uploads, "result_subjects"), SUBJECT_RESULT_KEY,
+                        ("marks_obtained", "max_marks"), ("grade", "status"), clean=True)
+    recs, rejected = accepted_records(rows)
+    return recs.withColumn("version", F.lit(None).cast("int")), rejected
+
+
 def sync_result_subjects(stored: DataFrame, uploads: DataFrame) -> SyncResult:
     """Overwrite subject results by key, the last record winning; marks are cleaned to numbers or NULL.
 
     id is insert-only; version is not written by this route.
     """
-    rows = _result_rows(route_records(uploads, "result_subjects"), SUBJECT_RESULT_KEY,
-                        ("marks_obtained", "max_marks"), ("grade", "status"), clean=True)
+    recs, rejected = subject_result_records(uploads)
+    return SyncResult(_upsert_results(stored, recs, "result_subjects", SUBJECT_RESULT_KEY, list(SUBJECT_RESULT_VALUES), []), rejected)
+
+
+def semester_result_records(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of semester result uploads with marks cleaned to numbers or NULL, and rejected uploads."""
+    rows = _result_rows(route_records(uploads, "results_semester"), SEMESTER_RESULT_KEY,
+                        ("total_marks", "percentage", "sgpa"), ("result_status",), clean=True, extra_ts=("created_at",))
     recs, rejected = accepted_records(rows)
-    recs = recs.withColumn("version", F.lit(None).cast("int"))
-    table = _upsert_results(stored, recs, "result_subjects", SUBJECT_RESULT_KEY,
-                            ["marks_obtained", "max_marks", "grade", "status", "last_updated"], [])
-    return SyncResult(table, rejected)
+    return recs.withColumn("version", F.lit(None).cast("int")), rejected
 
 
 def sync_results_semester(stored: DataFrame, uploads: DataFrame) -> SyncResult:
@@ -432,23 +452,16 @@ def sync_results_semester(stored: DataFrame, uploads: DataFrame) -> SyncResult:
 
     id and created_at are insert-only; version is not written by this route.
     """
-    rows = _result_rows(route_records(uploads, "results_semester"), SEMESTER_RESULT_KEY,
-                        ("total_marks", "percentage", "sgpa"), ("result_status",), clean=True, extra_ts=("created_at",))
-    recs, rejected = accepted_records(rows)
-    recs = recs.withColumn("version", F.lit(None).cast("int"))
-    table = _upsert_results(stored, recs, "results_semester", SEMESTER_RESULT_KEY,
-                            ["total_marks", "percentage", "result_status", "sgpa", "last_updated"], [])
-    return SyncResult(table, rejected)
+    recs, rejected = semester_result_records(uploads)
+    return SyncResult(_upsert_results(stored, recs, "results_semester", SEMESTER_RESULT_KEY, list(SEMESTER_RESULT_VALUES), []), rejected)
 
 
-def sync_multi_table(stored_semester: DataFrame, stored_subjects: DataFrame, uploads: DataFrame) -> SyncResult:
-    """Apply multi-table result uploads to both result tables together.
+def multi_table_records(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(semester results, subject results, rejected uploads) of multi-table result uploads.
 
     Values are kept as sent (numbers, or numeric text with white space);
     other text in a numeric field, an invalid payload or a NULL key rejects
-    the upload for both tables.  The version is overwritten (absent gives 1).
-    Result: one row per upload with its status and the records applied to
-    each table; side outputs are the two new tables.
+    the upload for both tables.
     """
     rows = route_records(uploads, "multi")
     sem_rows = _result_rows(rows.where(F.col("table_name") == "results_semester"), SEMESTER_RESULT_KEY,
@@ -462,15 +475,24 @@ def sync_multi_table(stored_semester: DataFrame, stored_subjects: DataFrame, upl
     bad = (sem_rows.select("upload_id", "seq", "_reason").unionByName(sub_rows.select("upload_id", "seq", "_reason"))
            .unionByName(invalid_other.select("upload_id", "seq", F.lit("invalid_payload").alias("_reason"))))
     rejected = rejected_uploads(bad, F.col("_reason").isNotNull(), F.col("_reason"))
-    sem_ok = drop_rejected(sem_rows, rejected)
-    sub_ok = drop_rejected(sub_rows, rejected)
+    return drop_rejected(sem_rows, rejected), drop_rejected(sub_rows, rejected), rejected
+
+
+def sync_multi_table(stored_semester: DataFrame, stored_subjects: DataFrame, uploads: DataFrame) -> SyncResult:
+    """Apply multi-table result uploads to both result tables together.
+
+    The version is overwritten (absent gives 1).
+    Result: one row per upload with its status and the records applied to
+    each table; side outputs are the two new tables.
+    """
+    sem_ok, sub_ok, rejected = multi_table_records(uploads)
     sem_table = _upsert_results(stored_semester, sem_ok, "results_semester", SEMESTER_RESULT_KEY,
-                                ["total_marks", "percentage", "result_status", "sgpa", "last_updated", "version"], [])
+                                [*SEMESTER_RESULT_VALUES, "version"], [])
     sub_table = _upsert_results(stored_subjects, sub_ok, "result_subjects", SUBJECT_RESULT_KEY,
-                                ["marks_obtained", "max_marks", "grade", "status", "last_updated", "version"], [])
+                                [*SUBJECT_RESULT_VALUES, "version"], [])
     counts_sem = sem_ok.groupBy("upload_id").agg(F.count_distinct("seq").alias("semester_rows"))
     counts_sub = sub_ok.groupBy("upload_id").agg(F.count_distinct("seq").alias("subject_rows"))
-    ups = rows.select("upload_id").distinct()
+    ups = uploads.where(F.col("route") == "multi").select("upload_id").distinct()
     status = (ups.join(rejected, "upload_id", "left").join(counts_sem, "upload_id", "left")
               .join(counts_sub, "upload_id", "left")
               .select("upload_id",
