@@ -8,7 +8,6 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbook.operators import ordered as O
