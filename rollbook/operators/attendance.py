@@ -217,12 +217,15 @@ def term_report(attendance: DataFrame, students: DataFrame) -> DataFrame:
     """Classes held, marked and attended for each student and subject.
 
     A class was held on every day on which anyone of the student's department and section has a row for the subject.
+    Rows are brought together by student first, so no task has to keep the keys of all rows that it reads.
     """
     own = students.select("sbrn", *[fold_trim(F.coalesce(c, F.lit(""))).alias(f"_{c}") for c in ("department", "section")])
     subject = ["_department", "_section", "semester", "subject_id"]
-    days = (attendance.select("sbrn", fold_trim("semester").alias("semester"), fold_trim("subject_id").alias("subject_id"), "class_date", "attended")
-            .join(own, "sbrn").groupBy("sbrn", *subject, "class_date").agg(F.max(F.when(F.col("attended") == 1, 1).otherwise(0)).alias("attended")))
-    held = days.select(*subject, "class_date").distinct().groupBy(*subject).agg(F.count(F.lit(1)).alias("held"))
-    per_student = days.groupBy("sbrn", *subject).agg(F.count(F.lit(1)).alias("marked"), F.sum("attended").alias("attended"))
+    rows = attendance.select("sbrn", fold_trim("semester").alias("semester"), fold_trim("subject_id").alias("subject_id"),
+                             F.coalesce(F.col("class_date").cast("string"), F.lit("")).alias("day"), "attended").repartition("sbrn").join(own, "sbrn")
+    held = rows.select(*subject, "day").distinct().groupBy(*subject).agg(F.count(F.lit(1)).alias("held"))
+    # A student's days in one subject are bounded by the calendar.
+    per_student = rows.groupBy("sbrn", *subject).agg(F.size(F.collect_set("day")).cast("long").alias("marked"),
+                                                     F.size(F.collect_set(F.when(F.col("attended") == 1, F.col("day")))).alias("attended"))
     return per_student.join(held, subject).select("sbrn", "semester", "subject_id", "held", "marked", F.col("attended").cast("long").alias("attended"),
                                                   (F.col("attended") / F.col("held")).alias("rate"))

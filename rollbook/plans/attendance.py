@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import attendance as A
 from rollbook.operators import sync as S
-from rollbook.operators.merge import drop_rejected
+from rollbook.operators.merge import drop_rejected, with_order
+from rollbook.sources.scratch import saved
 from rollbook.sources.sink import commit, commit_result
-from rollbook.sources.tables import Snapshot
+from rollbook.sources.tables import SPECS, Snapshot
 
 
 def mark_attendance_result(spark: SparkSession, base_dir: str) -> S.SyncResult:
@@ -46,11 +47,15 @@ def attendance_source_conflicts(spark: SparkSession, base_dir: str) -> DataFrame
 def term_attendance_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final attendance per student and subject, once every upload and then every marked sheet is merged and written."""
     t = Snapshot(spark, base_dir)
-    uploads = S.sync_attendance(t("attendance_daily"), t("attendance_changes"))
-    classified = A.classify_sheets(t("attendance_sheets"), t("timetable_slots"), t("semester_dates"), t("holidays"))
-    final = S.merge_attendance(uploads.table, A.saved_entry_rows(classified))
+    changes = t("attendance_changes")
+    rejected = S.attendance_rejections(changes)
+    sent = with_order(drop_rejected(changes, rejected).select("upload_id", "seq", *SPECS["attendance_daily"].names), 1, "upload_id", "seq")
+    classified = saved(A.classify_sheets(t("attendance_sheets"), t("timetable_slots"), t("semester_dates"), t("holidays")), "sheets")
+    # Sheets follow all uploads, so one merge does for both.
+    marked = A.saved_entry_rows(classified).withColumn("_tier", F.lit(2))
+    final = S.merge_attendance(t("attendance_daily"), sent.drop("upload_id", "seq").unionByName(marked))
     refused = classified.where("status <> 'saved'").select("sheet_id", F.col("status").alias("reason"))
-    written = commit({"attendance_daily": final, "rejected_uploads": uploads.rejected, "refused_sheets": refused}, out_dir)
+    written = commit({"attendance_daily": final, "rejected_uploads": rejected, "refused_sheets": refused}, out_dir)
     return A.term_report(written["attendance_daily"], t("students"))
 
 
