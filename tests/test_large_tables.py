@@ -61,3 +61,17 @@ def test_term_report_counts_a_day_once(spark):
         for s, c, sem, sec, a in rows])
     students = table(spark, "students", [{"sbrn": s, "department": "cse", "section": "A"} for s in "ab"])
     assert {tuple(r) for r in A.term_report(att, students).collect()} == {("a", "s1", "cs1", 1, 1, 1, 1.0), ("b", "s1", "cs1", 1, 1, 0, 0.0)}
+
+
+def test_outcomes_of_a_frequent_key_take_few_shuffles(spark):
+    times = [(i * 7) % 50 for i in range(200)]
+    # One key has nearly all rows; its first time is newer than the stored one.
+    new = changes(spark, [(i // 4, i % 4, day(10, 1), "s1", day(9, 2), 0, T + dt.timedelta(t)) for i, t in enumerate(times)]
+                  + [(90, 0, day(10, 1), "new", day(9, 2), 1, None), (91, 0, day(10, 1), "new", day(9, 2), 1, T)])
+    want, last = {(90, 0): "inserted", (91, 0): "stale"}, 0
+    for i, t in enumerate(times):
+        want[i // 4, i % 4] = "applied" if t > last else "stale"
+        last = max(last, t)
+    got = change_outcomes(stored_rows(spark, 3), new.unionByName(new.where("upload_id < 5")))
+    assert shuffles(got) <= 4
+    assert sorted((r.upload_id, r.seq, r.outcome) for r in got.collect()) == sorted((*k, v) for k, v in want.items())
