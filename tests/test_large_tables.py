@@ -75,3 +75,11 @@ def test_outcomes_of_a_frequent_key_take_few_shuffles(spark):
     got = change_outcomes(stored_rows(spark, 3), new.unionByName(new.where("upload_id < 5")))
     assert shuffles(got) <= 4
     assert sorted((r.upload_id, r.seq, r.outcome) for r in got.collect()) == sorted((*k, v) for k, v in want.items())
+
+
+def test_scores_of_uploads_take_few_shuffles(spark):
+    new = changes(spark, [(u, s, day(10, 1), f"s{s}", day(9, 2), 0, T) for u in range(3) for s in range(4)]).withColumn("client_id", F.lit("c"))
+    uploads = spark.createDataFrame([], "client_id string, upload_id long, seq int")
+    scores = upload_anomalies(new, change_outcomes(stored_rows(spark, 1), new), uploads)
+    assert shuffles(scores) <= 24
+    assert {(r.upload_id, r.rows, r.stale_share) for r in scores.collect()} == {(0, 4, 0.25), (1, 4, 1.0), (2, 4, 1.0)}
