@@ -83,3 +83,15 @@ def test_scores_of_uploads_take_few_shuffles(spark):
     scores = upload_anomalies(new, change_outcomes(stored_rows(spark, 1), new), uploads)
     assert shuffles(scores) <= 24
     assert {(r.upload_id, r.rows, r.stale_share) for r in scores.collect()} == {(0, 4, 0.25), (1, 4, 1.0), (2, 4, 1.0)}
+
+
+def test_sheets_of_a_micro_batch_are_classified_once(spark, sf001, monkeypatch):
+    merge, plans = S.merge_attendance_months, []
+
+    def spy(stored, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return merge(stored, rows)
+
+    monkeypatch.setattr(S, "merge_attendance_months", spy)
+    SJ.stream_mark_attendance(spark, sf001, tempfile.mkdtemp(prefix="run-state-"))
+    assert plans and not any("Join" in p for p in plans)
