@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators import sync as S
 from rollbook.operators.merge import drop_rejected
+from rollbook.operators.scan import DIGEST, with_digest
 
 ATT_KEY = ["sbrn", "subject_id", "semester", "section", "class_date"]
 SCORE_FROM = _dt.date(2024, 11, 1)
@@ -96,8 +97,10 @@ def academic_status_risk(students: DataFrame, att: DataFrame, sem_results: DataF
 def upload_anomalies(changes: DataFrame, outcomes: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per upload: size, share of re-sent keys, share of stale rows and copies, scored against
     the client's own history (largest absolute z-score over the measures)."""
-    ch = (changes.groupBy("client_id", "upload_id")
-          .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*ATT_KEY)).alias("_keys")))
+    # Keys are numbered after the shuffle: an upload rarely repeats one, so counting them before fills memory and saves nothing.
+    same = Window.partitionBy("client_id", "upload_id", *DIGEST).orderBy("upload_id")
+    ch = (with_digest(changes.select("client_id", "upload_id", *ATT_KEY), ATT_KEY).withColumn("_n", F.row_number().over(same))
+          .groupBy("client_id", "upload_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_n") == 1).alias("_keys")))
     stale = (outcomes.groupBy("upload_id")
              .agg(F.avg(F.when(F.col("outcome") == "stale", 1.0).otherwise(0.0)).alias("stale_share")))
     a = (ch.join(stale, "upload_id", "left")

@@ -85,6 +85,17 @@ def test_scores_of_uploads_take_few_shuffles(spark):
     assert {(r.upload_id, r.rows, r.stale_share) for r in scores.collect()} == {(0, 4, 0.25), (1, 4, 1.0), (2, 4, 1.0)}
 
 
+def test_scores_of_uploads_sort_and_shuffle_digests_of_keys(spark):
+    # Upload 0 sends s1 twice; upload 1 has two keys that differ only in which part is missing.
+    new = changes(spark, [(0, 0, day(10, 1), "s1", day(9, 2), 0, T), (0, 1, day(10, 1), "s1", day(9, 2), 1, T),
+                          (1, 0, day(10, 1), "CS1", day(9, 2), 0, T), (1, 1, day(10, 1), None, day(9, 2), 0, T)]).withColumn("client_id", F.lit("c"))
+    new = new.withColumn("subject_id", F.when(F.col("sbrn") == "CS1", None).otherwise(F.lit("CS1")))
+    scores = upload_anomalies(new, change_outcomes(stored_rows(spark, 1), new), spark.createDataFrame([], "client_id string, upload_id long, seq int"))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "sbrn" in line]
+    assert {(r.upload_id, r.rows, r.repeat_share, r.stale_share) for r in scores.collect()} == {(0, 2, 0.5, 0.5), (1, 2, 0.0, 0.0)}
+
+
 def test_sheets_of_a_micro_batch_are_classified_once(spark, sf001, monkeypatch):
     merge, plans = S.merge_attendance_months, []
 
