@@ -90,7 +90,8 @@ def run_hashes(text: str) -> tuple[list[int], list[int], list[int], list[tuple[i
 @F.pandas_udf(ArrayType(LongType()))
 def _runs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        yield pd.Series([list(set(run_hashes(t)[2])) if t else [] for t in texts], dtype=object)
+        # Arrays take a fraction of the memory of lists, and a batch may hold millions of runs.
+        yield pd.Series([np.array(list(set(run_hashes(t)[2])) if t else [], dtype=np.int64) for t in texts], dtype=object)
 
 
 def without_runs(text: str, gone: set[int]) -> tuple[str, int]:

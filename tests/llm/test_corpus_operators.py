@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -100,6 +101,13 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert out[4].text is None and out[5].text == "" and out[2]["first"] == "y"
 
 
+def test_runs_of_a_batch_are_kept_as_numbers_not_objects():
+    texts = [sentences(1, 40), None, "", "too short"]
+    (found,) = repeated_passages._runs.func(iter([pd.Series(texts)]))
+    assert [getattr(r, "dtype", None) for r in found] == [np.int64] * 4
+    assert [set(r.tolist()) for r in found] == [set(repeated_passages.run_hashes(texts[0])[2]), set(), set(), set()]
+
+
 def test_passages_without_sentence_ends_are_found_wherever_they_begin():
     for seed in range(200):
         passage = sentences(seed, 5, 10).replace(".", "").lower().replace(" ", "\t" if seed % 2 else " ")
