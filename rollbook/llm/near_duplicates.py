@@ -12,11 +12,13 @@ costs about the same number of darts besides one look at each run.
 Coordinates are joined in bands: documents that agree in all rows of a band
 meet in a bucket.  In each bucket, every document is compared with a leader by
 the exact similarity of the texts, and the groups are the connected components
-of the confirmed pairs.  As long as a bucket holds documents of several groups,
-others of them lead it in turn, so any two documents that meet end up compared
-or in one group.  Those that meet most others lead first: the original of many
-edited copies joins them all at once, although the copies differ more from each
-other.  Texts that are equal are folded into one before any of this.
+of the confirmed pairs.  The document that meets most others leads: the original
+of many edited copies joins them all at once, although the copies differ more
+from each other.  Where a bucket still holds several groups, its documents are
+compared with those of other groups that share one of their rarest runs.  Two
+documents without such a run in common cannot be similar enough, so no link is
+lost, and a copy with many edits is not compared with every other copy.  Texts
+that are equal are folded into one before any of this.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -171,33 +173,73 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _runs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Hashes of the distinct word runs of each text."""
+    for column in batches:
+        texts = column.tolist()
+        out: list = []
+        for part in _groups_by_length(texts):
+            owner, runs = word_runs(texts[part])
+            out += np.split(runs.view(np.int64), np.cumsum(np.bincount(owner, minlength=part.stop - part.start))[:-1])
+        yield pd.Series(out, dtype=object)
+
+
+def _least_shared(one: Column, other: Column) -> Column:
+    """Runs that two documents with so many runs have in common if they are similar enough."""
+    return (one + other) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+
+
+def _pairs_with_rare_runs(waiting: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different groups that can be similar.
+
+    Each document's runs are put in one order for all, the rarest first.  The first run that two documents
+    share must leave enough runs after it in both.  So only the first runs of a document are joined, and
+    those are rare unless it is much like many others.  These are mostly in one group, which is not joined with itself.
+    """
+    runs = saved(texts.join(waiting.select(F.col("first").alias("doc")), "doc", "left_semi")
+                 .select("doc", F.xxhash64("text").alias("copy"), _runs("text").alias("runs")), "word-runs").dropDuplicates(["doc", "copy"])
+    sizes = runs.groupBy(F.col("doc").alias("first")).agg(F.min(F.size("runs")).alias("size"))
+    shortest = waiting.join(sizes, "first").groupBy("bucket").agg(F.min("size").alias("least"))
+    docs = waiting.join(shortest, "bucket").groupBy(F.col("first").alias("doc"), "group").agg(F.min("least").alias("least"))
+    held = runs.join(docs, "doc").select("doc", "copy", "group", "least", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    shared = held.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = (held.join(shared, "run").groupBy("doc", "copy", "group", "least", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs")))
+    spare = F.col("size") - F.ceil(_least_shared(F.col("size"), F.greatest("least", F.col("size") * SIMILARITY)))
+    # Runs that no other document has come before all these.
+    looked_at = F.greatest(F.lit(0), spare + 1 - F.col("size") + F.size("runs")).cast("int")
+    first = saved(ordered.select("doc", "group", "size", F.size("runs").alias("count"), F.posexplode(F.slice("runs", F.lit(1), looked_at)))
+                  .select("doc", "group", "size", (F.col("count") - F.col("pos")).alias("left"), "col.run"), "rare-runs")
+    largest = (first.groupBy("run", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("run")
+               .agg(F.max(F.struct("n", "group")).alias("l"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+               .select("run", F.col("l.group").alias("largest")))
+    others = first.join(largest, "run").where("group <> largest").select("run", *[F.col(c).alias(f"other_{c}") for c in first.columns[:-1]])
+    return (first.join(others, "run")
+            .where((F.col("group") != F.col("other_group"))
+                   & (F.least("left", "other_left") >= _least_shared(F.col("size"), F.col("other_size"))))
+            .select(F.greatest("doc", "other_doc").alias("a"), F.least("doc", "other_doc").alias("b")).distinct())
+
+
 def _joined_groups(waiting: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, root) for the documents that are similar to another one in a bucket, directly or through others.
 
-    ``waiting`` has a row (bucket, first, met, group) for each document in each of its buckets.  A
-    document that has led a bucket was compared with all of it and leaves it; a bucket whose
-    documents are all in one group is done.  Each round has more leaders a bucket than the last.
+    ``waiting`` has a row (bucket, first, met) for each document in each of its buckets.  A bucket
+    whose documents are all in one group after they were compared with its leader is done.
     """
-    roots = compared = None
-    leaders = 1
-    while True:
-        order = F.struct("met", F.xxhash64("first").alias("o"), F.col("first").alias("leader"), F.col("group").alias("leads"))
-        chosen = (waiting.groupBy("bucket", F.pmod(F.xxhash64("first"), F.lit(leaders)).alias("part"))
-                  .agg(F.max(order).alias("l")).select("bucket", "l.leader", "l.leads"))
-        pairs = (waiting.join(chosen, "bucket").where("group <> leads")
-                 .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct())
-        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = _similar(pairs, texts)
-        roots = connected_components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
-        rest = (waiting.join(chosen.select("bucket", F.col("leader").alias("first")), ["bucket", "first"], "left_anti")
-                .join(roots, F.col("first") == F.col("node"), "left")
-                .select("bucket", "first", "met", F.coalesce("root", "first").alias("group")))
-        mixed = rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        waiting = saved(rest.join(mixed, "bucket", "left_semi"), "buckets")
-        if waiting.isEmpty():
-            return roots
-        leaders *= 16
+    order = F.struct("met", F.xxhash64("first").alias("o"), F.col("first").alias("leader"))
+    leaders = waiting.groupBy("bucket").agg(F.max(order).alias("l")).select("bucket", "l.leader")
+    pairs = (waiting.join(leaders, "bucket").where("first <> leader")
+             .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct())
+    roots = connected_components(_similar(saved(pairs, "pairs"), texts))
+    rest = (waiting.join(leaders.select("bucket", F.col("leader").alias("first")), ["bucket", "first"], "left_anti")
+            .join(roots, F.col("first") == F.col("node"), "left").select("bucket", "first", F.coalesce("root", "first").alias("group")))
+    mixed = rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rest = saved(rest.join(mixed, "bucket", "left_semi"), "buckets")
+    if rest.isEmpty():
+        return roots
+    links = _similar(saved(_pairs_with_rare_runs(rest, texts), "pairs"), texts)
+    return connected_components(links.unionByName(roots.toDF("a", "b")))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,7 +258,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     meeting = saved(together.groupBy("first").agg(F.sum("n").alias("met")), "meeting")
     possible, _ = split_by_keys(texts, "doc", meeting)
     needed = saved(possible.join(meeting, F.col("doc") == F.col("first"), "left_semi"), "texts")
-    roots = _joined_groups(together.join(meeting, "first").select("bucket", "first", "met", F.col("first").alias("group")), needed)
+    roots = _joined_groups(together.join(meeting, "first").select("bucket", "first", "met"), needed)
     copies = distinct.select("copy", "first").join(roots, F.col("first") == F.col("node"), "left")\
         .select("copy", F.coalesce("root", "first").alias("group_id"))
     found = looked.select("doc", "copy").join(copies, "copy").groupBy("doc").agg(F.min("group_id").alias("group_id"))

@@ -76,6 +76,25 @@ def test_edited_copies_join_through_their_original(spark):
     assert groups.where("group_id = 0").count() == 1001
 
 
+def test_copies_unlike_each_other_are_compared_with_few_others(spark):
+    # Made-up copies of one text: most have too many edits to be similar to any other, and every tenth has a close copy of its own.
+    words, rng = sentences(23, 25).split(), random.Random(24)
+    texts = []
+    for i in range(400):
+        places = set(rng.sample(range(5, 290, 6), 14))
+        texts.append([f"edit{i}x{j}" if j in places else w for j, w in enumerate(words[:rng.choice([280, 290, 300])])])
+    texts += [[*t[:40], "closer", *t[41:]] for t in texts[::10]]
+    texts = [" ".join(t) for t in texts]
+    runs = [set(near_duplicates.word_runs([t])[1].tolist()) for t in texts]
+    similar = {(a, b) for a in range(len(texts)) for b in range(a)
+               if len(runs[a] & runs[b]) >= near_duplicates.SIMILARITY * len(runs[a] | runs[b])}
+    assert len(similar) >= 40
+    waiting = spark.createDataFrame([(bucket, i, i) for i in range(len(texts)) for bucket in (1, 2)], "bucket long, first long, group long")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    pairs = {tuple(r) for r in near_duplicates._pairs_with_rare_runs(waiting, table).collect()}
+    assert similar <= pairs and len(pairs) < 2 * len(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
