@@ -137,6 +137,7 @@ def with_language(docs: DataFrame, samples: dict[str, tuple[str, ...]], text: st
         for texts in batches:
             yield pd.DataFrame([compressors.predict(t) for t in texts], columns=list(added))
 
+    predict = predict.asNondeterministic()  # or a filter on the result would judge every text once more
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
     return (docs.select(*kept, predict(F.col(text)).alias("_language"))
             .select(*kept, *[F.col(f"_language.{c}") for c in added]))

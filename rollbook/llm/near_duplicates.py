@@ -43,7 +43,7 @@ COORDINATES = BANDS * ROWS
 # Darts thrown at each document, in expectation; leaves a coordinate empty in one document of twenty.
 DARTS = COORDINATES * (np.log(COORDINATES) + 3)
 # Characters of text looked at together.
-CHARS_TOGETHER = 1_000_000
+CHARS_TOGETHER = 250_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -131,6 +131,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
             rows = [(t, 0) if not t else without_runs(t, set() if g is None else set(g.tolist())) for t, g in zip(texts, lists)]
             yield pd.DataFrame(rows, columns=["text", "removed"])
 
+    cleaned = cleaned.asNondeterministic()  # or a filter on the result would clean every text once more
     kept = [c for c in docs.columns if c.lower() != "removed_sentences"]
     # Most documents lose nothing and need not travel to the list of runs.
     changed, unchanged = split_by_keys(docs.select(*kept), key, gone)

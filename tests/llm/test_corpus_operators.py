@@ -234,6 +234,14 @@ def test_corpus_without_language_names_is_kept(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
 
 
+def test_filtered_stages_look_at_every_text_once(spark):
+    rows = [(1, sentences(1, 4), "xx", "web", 1), (2, sentences(2, 4), "yy", "web", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages):
+        plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_toxicity_learns_words_and_tolerates_inserted_characters():
     # Harmless made-up stand-ins for insults.
     rng = random.Random(1)
