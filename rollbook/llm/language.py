@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.tables import documents, fold, smallest_by_hash
+from rollbook.session import limit_python_batches
 
 UNDETERMINED = "und"
 # Labelled documents read for each language.
@@ -128,6 +129,7 @@ def with_language(docs: DataFrame, samples: dict[str, tuple[str, ...]], text: st
     Existing columns of these names are replaced; all others pass through and
     never reach the Python workers.
     """
+    limit_python_batches(docs.sparkSession)
     model = tuple(samples.items())
     added = ("lang_pred", "lang_score", "lang_rejected")
 

@@ -33,6 +33,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from rollbook.llm.tables import documents, split_by_keys
 from rollbook.operators.components import connected_components
+from rollbook.session import limit_python_batches
 from rollbook.sources.scratch import saved
 
 WORDS = 5
@@ -249,6 +250,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     text without words only like equal ones.  Rows that repeat a key stay, with
     the group of their key's smallest text.
     """
+    limit_python_batches(docs.sparkSession)
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     looked = saved(texts.select("doc", F.unhex(F.md5("text")).alias("copy"), _bands("text").alias("bands")), "signatures")
     distinct = looked.groupBy("copy").agg(F.min("doc").alias("first"), F.first("bands").alias("bands"))

@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from rollbook.llm.tables import documents
 from rollbook.llm.tokenizer_files import read_json, tokenizer_path
+from rollbook.session import limit_python_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 MAX_TOKENS = 2_048
@@ -129,6 +130,7 @@ def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "tex
     empty text is one piece with the closing id alone.  Repeated rows are packed
     once each, under sequence ids of their own.
     """
+    limit_python_batches(docs.sparkSession)
     source = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     end = array("I", [END_OF_DOCUMENT]).tobytes()
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, LongType
 from xxhash import xxh64_intdigest
 
 from rollbook.llm.tables import documents, split_by_keys
+from rollbook.session import limit_python_batches
 from rollbook.sources.scratch import saved
 
 MIN_WORDS = 25
@@ -119,6 +120,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     that repeated another in full has an empty text.  Rows with the same key
     count as one document.
     """
+    limit_python_batches(docs.sparkSession)
     runs = saved(docs.where(F.col(text).isNotNull())
                  .select(F.col(key).alias("_doc"), F.explode(_runs(text)).alias("_run")), "runs")
     shared = (runs.groupBy("_run").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"))

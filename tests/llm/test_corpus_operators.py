@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from rollbook.llm import (approximate_search, byte_bpe, exact_search, language,
 from rollbook.llm.tables import smallest_by_hash, split_by_keys
 from rollbook.llm.tokenizer_files import read_json, read_ranks, tokenizer_path
 from rollbook.llm.vector_blocks import usable_vectors
+from rollbook.session import BATCH_LIMIT
 
 # Invented texts, with signs and gaps that tokenizers treat in special ways.
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "Don't  stop.\nNow 1234!", "é日本🙂 x", "word " * 4000, "aaaa" * 500, "a", "a"]
@@ -242,6 +244,26 @@ def test_filtered_stages_look_at_every_text_once(spark):
         assert plan.count("ArrowEvalPython") == 1
 
 
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(0, 40, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    vocabulary = read_json(tokenizer_path(packing.VOCABULARY_FILE))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    for operator in (lambda: language.with_language(docs, {}), lambda: near_duplicates.near_duplicate_groups(docs.limit(2)),
+                     lambda: repeated_passages.remove_repeated_passages(docs.limit(2)), lambda: packing.pack(docs, vocabulary)):
+        spark.conf.unset(BATCH_LIMIT)
+        operator()
+        found = [r[0] for r in docs.mapInArrow(sizes, "bytes long").collect()]
+        assert sum(found) > 40_000_000 and max(found) < 10_000_000
+    spark.conf.set(BATCH_LIMIT, "30000000")  # a session's own limit stays
+    packing.pack(docs, vocabulary)
+    assert spark.conf.get(BATCH_LIMIT) == "30000000"
+    spark.conf.unset(BATCH_LIMIT)
+
+
 def test_toxicity_learns_words_and_tolerates_inserted_characters():
     # Harmless made-up stand-ins for insults.
     rng = random.Random(1)
